@@ -23,7 +23,7 @@ def line_amount(quantity: Column | str = "quantity", price: Column | str = "pric
 def checked_decimal(c: Column | str, precision: int, scale: int, name: str) -> Column:
     """Round half away from zero to `scale` places; fail if it overflows decimal(precision, scale)."""
     rounded = F.round(_col(c), scale)
-    limit = F.lit(10**(precision - scale)).cast("decimal(38,0)")
+    limit = F.lit(str(10 ** (precision - scale))).cast("decimal(38,0)")
     return F.when(
         F.abs(rounded) >= limit,
         F.raise_error(F.lit(f"{name} overflows decimal({precision},{scale})")),
