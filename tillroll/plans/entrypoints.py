@@ -18,11 +18,14 @@ from tillroll.operators import approx, model, quality, registry, reports
 from tillroll.operators.features import product_daily_features
 from tillroll.operators.marts import daily_fact, product_dim
 from tillroll.operators.staging import stage_lines
-from tillroll.plans import build
+from tillroll.plans import build, ingest
 from tillroll.plans.scratch import ensure_checkpoint_dir, new_warehouse
 from tillroll.plans.store import LayerStore
-from tillroll.schemas import DIM_TABLE, FACT_TABLE, FEATURES_TABLE, LINE_COLUMNS, STAGING_TABLE
-from tillroll.sources.tables import read_invoice_lines, read_table
+from tillroll.schemas import DIM_TABLE, FACT_TABLE, FEATURES_TABLE, LINE_COLUMNS, RAW_TABLE, STAGING_TABLE
+from tillroll.sources import landing
+from tillroll.sources.tables import read_invoice_lines, read_table, table_path
+
+QUARANTINE_TABLE = "raw.quarantine"
 
 
 class Layers:
@@ -297,3 +300,50 @@ def fit_linear_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(fitted, test, model.BASELINE_FEATURES).select(
         "stock_code", "sale_date", "country", F.col("label").cast("int").alias("actual"), "prediction"
     )
+
+
+# Landing files ------------------------------------------------------------
+
+
+def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every waiting CSV file as text cells, for inspection."""
+    return landing.scan_csv(read_table(spark, data_dir, "landing_files"))
+
+
+def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return landing.file_manifest(read_table(spark, data_dir, "landing_files"))
+
+
+def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that would fail typing or staging, stored beside the raw table."""
+    store = _store(spark, "quarantine_bad_lines")
+    store.write(landing.quarantine_bad_lines(read_table(spark, data_dir, "landing_files")), QUARANTINE_TABLE)
+    return store.read(QUARANTINE_TABLE)
+
+
+def ingest_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Safe-mode load of the waiting CSV files into a new raw table; returns the raw table."""
+    store = _store(spark, "ingest_landing_csv")
+    ingest.load_landing(store, read_table(spark, data_dir, "landing_files"), mode="safe")
+    return store.read(RAW_TABLE)
+
+
+def _store_with_raw(spark: SparkSession, data_dir: str, name: str) -> LayerStore:
+    """A fresh warehouse whose raw table is the existing `invoice_lines`, adopted without copying."""
+    store = _store(spark, name)
+    store.adopt(RAW_TABLE, [table_path(data_dir, "invoice_lines")])
+    return store
+
+
+def ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the landing files to the existing raw table; returns the raw table afterwards."""
+    store = _store_with_raw(spark, data_dir, "ingest_append")
+    ingest.load_landing(store, read_table(spark, data_dir, "landing_files"), mode="append")
+    return store.read(RAW_TABLE)
+
+
+def ingest_replace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the existing raw table's rows with the landing files in one atomic switch."""
+    store = _store_with_raw(spark, data_dir, "ingest_replace")
+    ingest.load_landing(store, read_table(spark, data_dir, "landing_files"), mode="replace")
+    return store.read(RAW_TABLE)

@@ -1,15 +1,22 @@
-"""A folder of versioned layer tables with atomic replacement.
-
-Each table lives in `<root>/<layer>/<table>/` as numbered version folders
-(`v-000001`, `v-000002`, ...).  A write goes to a fresh version folder; only
-when Spark's job has committed every file does the writer add a `_COMMITTED`
-marker.  Readers take the newest committed version.  So a reader sees either
-the complete old contents or the complete new contents, a stopped or failed
-write leaves nothing visible, and a rerun simply commits the next version.
-
-Folder listing and the marker go through Hadoop's FileSystem API, so the same
-code works on HDFS, object stores and local disks.  Older versions are kept;
-retention is left to the operator of the warehouse.
+"""A folder of versioned layer tables with atomic replacement and cheap appends.
+
+Each table lives in `<root>/<layer>/<table>/`.  Data is written into part
+folders (`parts/p-000001`, ...) and a table version (`versions/v-000001`) is a
+small manifest listing the parts it consists of.  A version is visible only
+once its `_COMMITTED` marker exists, which the writer creates after Spark has
+committed every file of the new part.  Readers take the newest committed
+version, so they see either the complete old contents or the complete new
+contents; a stopped or failed write leaves nothing visible, and a rerun simply
+commits the next version.
+
+Replacing a table commits a version with one new part.  Appending commits a
+version with the old parts plus the new one, so nothing is copied.  A version
+may also list parts outside the store (an existing Parquet table), which lets
+a store adopt a table without copying it.
+
+Folder listing and the manifest go through Hadoop's FileSystem API, so the
+same code works on HDFS, object stores and local disks.  Older parts and
+versions are kept; retention is left to the operator of the warehouse.
 """
 
 from __future__ import annotations
@@ -20,14 +27,50 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
-_VERSION = re.compile(r"^v-(\d{6,})$")
+MANIFEST = "_PARTS"
+_NUMBERED = re.compile(r"^[vp]-(\d{6,})$")
 
 
-def _hadoop(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p, jvm
+class _Fs:
+    def __init__(self, spark: SparkSession, path: str):
+        self.jvm = spark.sparkContext._jvm
+        self.path = self.jvm.org.apache.hadoop.fs.Path(path)
+        self.fs = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def child(self, name: str):
+        return self.jvm.org.apache.hadoop.fs.Path(self.path, name)
+
+    def numbered(self) -> list[tuple[int, str]]:
+        if not self.fs.exists(self.path):
+            return []
+        out = []
+        for status in self.fs.listStatus(self.path):
+            m = _NUMBERED.match(status.getPath().getName())
+            if status.isDirectory() and m:
+                out.append((int(m.group(1)), status.getPath().toString()))
+        return sorted(out)
+
+    def write_text(self, name: str, text: str) -> None:
+        stream = self.fs.create(self.child(name), False)
+        stream.write(bytearray(text.encode("utf-8")))
+        stream.close()
+
+    def read_text(self, name: str) -> str:
+        stream = self.fs.open(self.child(name))
+        reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        reader.close()
+        return "\n".join(lines)
+
+    def exists(self, name: str) -> bool:
+        return self.fs.exists(self.child(name))
+
+    def mkdirs(self) -> None:
+        self.fs.mkdirs(self.path)
 
 
 @dataclass
@@ -40,49 +83,52 @@ class LayerStore:
     def table_dir(self, table: str) -> str:
         return f"{self.root.rstrip('/')}/{table.replace('.', '/')}"
 
-    def _versions(self, table: str) -> list[tuple[int, str, bool]]:
-        fs, p, jvm = _hadoop(self.spark, self.table_dir(table))
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            m = _VERSION.match(name)
-            if status.isDirectory() and m:
-                committed = fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), MARKER))
-                out.append((int(m.group(1)), status.getPath().toString(), committed))
-        return sorted(out)
+    def _next(self, folder: str, prefix: str) -> str:
+        items = _Fs(self.spark, folder).numbered()
+        number = (items[-1][0] + 1) if items else 1
+        return f"{folder}/{prefix}-{number:06d}"
 
-    def current_path(self, table: str) -> str | None:
-        committed = [path for _, path, ok in self._versions(table) if ok]
-        return committed[-1] if committed else None
+    def parts(self, table: str) -> list[str] | None:
+        """Part folders of the newest committed version, or None if the table has none."""
+        for _, path in reversed(_Fs(self.spark, f"{self.table_dir(table)}/versions").numbered()):
+            fs = _Fs(self.spark, path)
+            if fs.exists(MARKER):
+                return [p for p in fs.read_text(MANIFEST).splitlines() if p]
+        return None
 
     def exists(self, table: str) -> bool:
-        return self.current_path(table) is not None
+        return self.parts(table) is not None
 
     def read(self, table: str) -> DataFrame:
-        path = self.current_path(table)
-        if path is None:
+        parts = self.parts(table)
+        if parts is None:
             raise FileNotFoundError(f"no committed version of {table} under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*parts)
 
-    def write(self, df: DataFrame, table: str) -> str:
-        """Write `df` as the next version of `table` and commit it; returns the version folder."""
-        versions = self._versions(table)
-        number = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.table_dir(table)}/v-{number:06d}"
+    def write_part(self, df: DataFrame, table: str) -> str:
+        """Write `df` into a new part folder; invisible until a version lists it."""
+        path = self._next(f"{self.table_dir(table)}/parts", "p")
         df.write.mode("errorifexists").parquet(path)
-        self.commit(path)
         return path
 
-    def stage(self, df: DataFrame, table: str) -> str:
-        """Write `df` as the next version without committing it (invisible to readers)."""
-        versions = self._versions(table)
-        number = (versions[-1][0] + 1) if versions else 1
-        path = f"{self.table_dir(table)}/v-{number:06d}"
-        df.write.mode("errorifexists").parquet(path)
+    def commit_version(self, table: str, parts: list[str]) -> str:
+        """Publish a version consisting of `parts`; the marker makes it visible atomically."""
+        path = self._next(f"{self.table_dir(table)}/versions", "v")
+        fs = _Fs(self.spark, path)
+        fs.mkdirs()
+        fs.write_text(MANIFEST, "\n".join(parts) + "\n")
+        fs.write_text(MARKER, "")
         return path
 
-    def commit(self, path: str) -> None:
-        fs, p, jvm = _hadoop(self.spark, path)
-        fs.create(jvm.org.apache.hadoop.fs.Path(p, MARKER), False).close()
+    def write(self, df: DataFrame, table: str) -> str:
+        """Replace the table's contents with `df`."""
+        return self.commit_version(table, [self.write_part(df, table)])
+
+    def append(self, df: DataFrame, table: str) -> str:
+        """Add the rows of `df` to the table without rewriting its existing parts."""
+        part = self.write_part(df, table)
+        return self.commit_version(table, (self.parts(table) or []) + [part])
+
+    def adopt(self, table: str, paths: list[str]) -> str:
+        """Make existing Parquet folders or files the table's contents, without copying them."""
+        return self.commit_version(table, list(paths))
