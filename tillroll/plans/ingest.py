@@ -44,11 +44,20 @@ def load_landing(store: LayerStore, landing: DataFrame, mode: str = "safe",
         existing = store.read(RAW_TABLE)
         if not existing.isEmpty():
             raise RawTableNotEmpty(f"{RAW_TABLE} already has {existing.count()} rows; use append or replace")
-    part = store.write_part(typed_rows(landing, loaded_at), RAW_TABLE)
+    loaded = load_rows(store, typed_rows(landing, loaded_at), mode)
+    rejected = file_manifest(landing).where(F.col("status") != "loadable").select("path", "status")
+    return LoadReport(rows_per_file(loaded), rejected)
+
+
+def load_rows(store: LayerStore, rows: DataFrame, mode: str = "safe") -> DataFrame:
+    """Write typed raw rows as one new part and publish it by the mode; returns the new part's rows."""
+    if mode not in MODES:
+        raise ValueError(f"unknown load mode {mode!r}; expected one of {', '.join(MODES)}")
+    if mode == "safe" and store.exists(RAW_TABLE) and not store.read(RAW_TABLE).isEmpty():
+        raise RawTableNotEmpty(f"{RAW_TABLE} already has rows; use append or replace")
+    part = store.write_part(rows, RAW_TABLE)
     if mode == "append":
         store.commit_version(RAW_TABLE, (store.parts(RAW_TABLE) or []) + [part])
     else:
         store.commit_version(RAW_TABLE, [part])
-    loaded = store.spark.read.parquet(part)
-    rejected = file_manifest(landing).where(F.col("status") != "loadable").select("path", "status")
-    return LoadReport(rows_per_file(loaded), rejected)
+    return store.spark.read.parquet(part)
