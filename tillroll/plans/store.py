@@ -132,3 +132,46 @@ class LayerStore:
     def adopt(self, table: str, paths: list[str]) -> str:
         """Make existing Parquet folders or files the table's contents, without copying them."""
         return self.commit_version(table, list(paths))
+
+    # Several tables switched together ------------------------------------
+
+    def commit_together(self, changes: dict[str, list[str]]) -> None:
+        """Publish new versions of several tables as one unit.
+
+        The version manifests are written first, then an intent record listing
+        them, then each version's marker, then the intent's own marker.  If the
+        writer stops half way, `recover` (run at the start of every merge)
+        finishes the markers, so the tables never stay out of step.
+        """
+        versions = {}
+        for table, parts in changes.items():
+            path = self._next(f"{self.table_dir(table)}/versions", "v")
+            fs = _Fs(self.spark, path)
+            fs.mkdirs()
+            fs.write_text(MANIFEST, "\n".join(parts) + "\n")
+            versions[table] = path
+        intent = self._next(f"{self.root.rstrip('/')}/_intents", "p")
+        fs = _Fs(self.spark, intent)
+        fs.mkdirs()
+        fs.write_text("versions", "\n".join(versions.values()) + "\n")
+        fs.write_text(MARKER, "")
+        self._finish(intent)
+
+    def _finish(self, intent: str) -> None:
+        fs = _Fs(self.spark, intent)
+        for path in fs.read_text("versions").splitlines():
+            if path:
+                version = _Fs(self.spark, path)
+                if not version.exists(MARKER):
+                    version.write_text(MARKER, "")
+        fs.write_text("_DONE", "")
+
+    def recover(self) -> int:
+        """Finish every recorded multi-table switch that a stopped writer left half done."""
+        finished = 0
+        for _, path in _Fs(self.spark, f"{self.root.rstrip('/')}/_intents").numbered():
+            fs = _Fs(self.spark, path)
+            if fs.exists(MARKER) and not fs.exists("_DONE"):
+                self._finish(path)
+                finished += 1
+        return finished
