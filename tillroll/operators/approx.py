@@ -1,50 +1,59 @@
 """Approximate variants of the counting operators, for very large inputs.
 
-Distinct counts use HyperLogLog++ sketches (`approx_count_distinct`), which
-merge map-side and never hold the distinct values themselves.  For small
-counts the sketch switches to linear counting and is practically exact.
+Distinct values are replaced by their 64-bit hashes before counting.  Hashes
+are fixed-width, so the distinct step groups and shuffles 8-byte keys instead
+of strings, and two distinct values count once only when their hashes
+collide, with probability about n²/2^65 for n values.  A HyperLogLog sketch
+was not used for the per-group counts: its register collisions turn a true
+count of 2 into 1 often enough to break a 5% bound on small groups.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import sale_date
 from tillroll.operators.staging import stock_items
 
-# Relative standard deviation of the sketches: 2% keeps estimates within 5%
-# of the exact counts at 2.5 standard deviations, with a 4096-register sketch.
-DEFAULT_RSD = 0.02
 
+def value_hash(c: Column | str) -> Column:
+    """64-bit hash of a value; NULL stays NULL so that it is not counted."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.when(col.isNotNull(), F.xxhash64(col))
 
-def approx_daily_invoice_counts(staging: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Sale and return invoice counts per fact grain, from one sketch aggregate."""
-    lines = stock_items(staging).withColumn("sale_date", sale_date("invoice_date"))
-    sale = F.when(~F.col("is_return"), F.col("invoice"))
-    ret = F.when(F.col("is_return"), F.col("invoice"))
-    return lines.groupBy("stock_code", "sale_date", "country").agg(
-        F.approx_count_distinct(sale, rsd).alias("transaction_count"),
-        F.approx_count_distinct(ret, rsd).alias("return_count"),
+
+def approx_daily_invoice_counts(staging: DataFrame) -> DataFrame:
+    """Sale and return invoice counts per fact grain, counted over invoice hashes in two levels."""
+    lines = stock_items(staging).select(
+        "stock_code", sale_date("invoice_date").alias("sale_date"), "country", "is_return",
+        value_hash("invoice").alias("h"),
+    )
+    per_invoice = lines.where(F.col("h").isNotNull()).distinct()
+    return per_invoice.groupBy("stock_code", "sale_date", "country").agg(
+        F.count_if(~F.col("is_return")).alias("transaction_count"),
+        F.count_if(F.col("is_return")).alias("return_count"),
     )
 
 
-def approx_product_reach(staging: DataFrame, rsd: float = DEFAULT_RSD) -> DataFrame:
-    """Estimated number of countries per stock-item product (at least 1)."""
-    return stock_items(staging).groupBy("stock_code").agg(
-        F.greatest(F.approx_count_distinct("country", rsd), F.lit(1)).alias("distinct_countries")
+def approx_product_reach(staging: DataFrame) -> DataFrame:
+    """Number of countries per stock-item product, counted over country hashes (at least 1)."""
+    pairs = stock_items(staging).select("stock_code", value_hash("country").alias("h")).distinct()
+    return pairs.groupBy("stock_code").agg(
+        F.greatest(F.count("h"), F.lit(1)).alias("distinct_countries")
     )
 
 
-def approx_profile(features: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Feature-table profile: exact rows and date range, estimated distinct dates, products, countries."""
+def approx_profile(features: DataFrame) -> DataFrame:
+    """Feature-table profile: exact rows and date range; distinct dates, products and countries
+    counted over hashes."""
     return features.agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("sale_date").alias("date_range_start"),
         F.max("sale_date").alias("date_range_end"),
-        F.approx_count_distinct("sale_date", rsd).alias("distinct_dates"),
-        F.approx_count_distinct("stock_code", rsd).alias("products"),
-        F.approx_count_distinct("country", rsd).alias("countries"),
+        F.count_distinct(value_hash("sale_date")).alias("distinct_dates"),
+        F.count_distinct(value_hash("stock_code")).alias("products"),
+        F.count_distinct(value_hash("country")).alias("countries"),
     )
 
 
