@@ -74,32 +74,43 @@ def daily_fact(staging: DataFrame) -> DataFrame:
     ).select(*FACT_COLUMNS)
 
 
+def latest_descriptions(items: DataFrame) -> DataFrame:
+    """Per product, the description on its latest invoice; ties go to the greatest text.
+
+    Lines are first reduced to (product, description) pairs with the pair's
+    latest invoice time.  That is a hash aggregate, combined map-side, and a
+    product has few distinct texts, so the struct `max` that picks the winner
+    (a sort-based aggregate, since its buffer is not fixed-width) only ever
+    sorts the small pair table, never the lines.
+    """
+    pairs = items.groupBy("stock_code", "description").agg(F.max("invoice_date").alias("ts"))
+    # The NULL test sits inside the aggregate rather than in a filter: a filter
+    # would be pushed below staging's repeat removal and split its shuffle in two.
+    latest = F.when(F.col("description").isNotNull(), F.struct(F.col("ts"), F.col("description")))
+    return pairs.groupBy("stock_code").agg(F.max(latest).getField("description").alias("description"))
+
+
 def product_dim(staging: DataFrame) -> DataFrame:
     """One row per stock-item product: latest description, first and last day, country reach.
 
-    The description is the one on the product's latest invoice among lines that
-    have one; ties go to the greatest text in code-point order.  It comes out of
-    the same two-level aggregate as the dates and the reach: per (product,
-    country) first, then per product, so the hot product is combined map-side.
+    Dates and reach come from a two-level hash aggregate (per product and
+    country, then per product), so the hot product is combined map-side.  The
+    description comes from `latest_descriptions`; both sides are keyed by
+    product and hold one row per product.
     """
     items = stock_items(staging)
-    latest = F.when(
-        F.col("description").isNotNull(), F.struct(F.col("invoice_date"), F.col("description"))
-    )
     per_country = items.groupBy("stock_code", "country").agg(
         F.min("invoice_date").alias("first_ts"),
         F.max("invoice_date").alias("last_ts"),
-        F.max(latest).alias("latest"),
     )
     per_product = per_country.groupBy("stock_code").agg(
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
         F.count("country").alias("distinct_countries"),
-        F.max("latest").alias("latest"),
     )
-    return per_product.select(
+    return per_product.join(latest_descriptions(items), "stock_code", "left").select(
         "stock_code",
-        F.col("latest.description").alias("description"),
+        "description",
         F.to_date("first_ts").alias("first_seen"),
         F.to_date("last_ts").alias("last_seen"),
         checked_int("distinct_countries", "distinct_countries").alias("distinct_countries"),

@@ -299,35 +299,40 @@ def allowed_values_check(df: DataFrame, table: str, column: str, allowed: list[s
 
 
 def reconcile_layers(staging: DataFrame, fact: DataFrame, dim: DataFrame, features: DataFrame) -> DataFrame:
-    """Quantities and row counts conserved from staging through fact and dimension to features."""
+    """Quantities and row counts conserved from staging through fact and dimension to features.
+
+    Each layer is aggregated once into one row; the four rows are unioned into
+    a single plan, so shared layers are computed once, and the small result is
+    turned into the four checks.
+    """
+    zero = F.lit(0).cast("long")
     items = staging.where(F.col("is_stock_item"))
-    s = items.agg(
-        F.coalesce(F.sum(F.when(~F.col("is_return"), F.col("quantity").cast("long"))), F.lit(0).cast("long")).alias("sale"),
-        F.coalesce(F.sum(F.when(F.col("is_return"), F.abs(F.col("quantity")).cast("long"))), F.lit(0).cast("long")).alias("ret"),
-    )
-    f = fact.agg(
-        F.coalesce(F.sum(F.col("total_quantity").cast("long")), F.lit(0).cast("long")).alias("sale"),
-        F.coalesce(F.sum(F.col("return_quantity").cast("long")), F.lit(0).cast("long")).alias("ret"),
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("stock_code").alias("products"),
+    measures = ["sale", "ret", "rows", "products"]
+
+    def row(df: DataFrame, layer: str, **cols) -> DataFrame:
+        exprs = [cols.get(m, F.lit(None).cast("long")).cast("long").alias(m) for m in measures]
+        return df.agg(*exprs).withColumn("layer", F.lit(layer))
+
+    parts = (
+        row(items, "staging",
+            sale=F.coalesce(F.sum(F.when(~F.col("is_return"), F.col("quantity").cast("long"))), zero),
+            ret=F.coalesce(F.sum(F.when(F.col("is_return"), F.abs(F.col("quantity")).cast("long"))), zero))
+        .unionByName(row(fact, "fact",
+                         sale=F.coalesce(F.sum(F.col("total_quantity").cast("long")), zero),
+                         ret=F.coalesce(F.sum(F.col("return_quantity").cast("long")), zero),
+                         rows=F.count(F.lit(1)),
+                         products=F.count_distinct("stock_code")))
+        .unionByName(row(features, "features", rows=F.count(F.lit(1))))
+        .unionByName(row(dim, "dim", rows=F.count(F.lit(1))))
     )
+    got = {r["layer"]: r for r in parts.collect()}
     pairs = [
-        ("sale_quantity", s.select("sale").scalar(), f.select("sale").scalar()),
-        ("return_quantity", s.select("ret").scalar(), f.select("ret").scalar()),
-        ("feature_rows", f.select("rows").scalar(), features.select(F.count(F.lit(1))).scalar()),
-        ("dim_products", f.select("products").scalar(), dim.select(F.count(F.lit(1))).scalar()),
+        ("sale_quantity", got["staging"]["sale"], got["fact"]["sale"]),
+        ("return_quantity", got["staging"]["ret"], got["fact"]["ret"]),
+        ("feature_rows", got["fact"]["rows"], got["features"]["rows"]),
+        ("dim_products", got["fact"]["products"], got["dim"]["rows"]),
     ]
-    spark = SparkSession.getActiveSession() or staging.sparkSession
-    one = spark.range(1)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(name).alias("check_name"),
-                exp.cast("long").alias("expected"),
-                act.cast("long").alias("actual"),
-                F.coalesce(exp == act, F.lit(False)).alias("passed"),
-            )
-            for name, exp, act in pairs
-        ]
+    rows = [(name, int(e), int(a), e == a) for name, e, a in pairs]
+    return staging.sparkSession.createDataFrame(
+        rows, "check_name string, expected bigint, actual bigint, passed boolean"
     )
-    return one.select(F.inline(rows))
