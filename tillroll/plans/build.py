@@ -22,6 +22,16 @@ from tillroll.schemas import DIM_TABLE, FACT_TABLE, FEATURES_TABLE, RAW_TABLE, S
 CONTRACT_RESULTS_TABLE = "quality.contract_results"
 
 
+def sale_month(df: DataFrame):
+    """The month folder of a fact or feature row."""
+    return F.date_format(F.trunc(F.col("sale_date"), "month"), "yyyy-MM")
+
+
+def write_monthly(store: LayerStore, df: DataFrame, table: str) -> str:
+    """Replace a table keyed by sale_date with one folder per month."""
+    return store.commit_version(table, store.write_by_key(df, table, sale_month(df)))
+
+
 def _count(store: LayerStore, table: str) -> int:
     return store.read(table).count()
 
@@ -44,7 +54,7 @@ def build_daily_fact(store: LayerStore) -> int:
     """Rebuild the daily fact from stored staging; refuses an empty staging table."""
     staging = store.read(STAGING_TABLE)
     _require_rows(staging, STAGING_TABLE)
-    store.write(daily_fact(staging), FACT_TABLE)
+    write_monthly(store, daily_fact(staging), FACT_TABLE)
     return _count(store, FACT_TABLE)
 
 
@@ -60,7 +70,7 @@ def build_features(store: LayerStore) -> int:
     """Rebuild the feature table from the stored fact and dimension; refuses an empty fact."""
     fact = store.read(FACT_TABLE)
     _require_rows(fact, FACT_TABLE)
-    store.write(product_daily_features(fact, store.read(DIM_TABLE)), FEATURES_TABLE)
+    write_monthly(store, product_daily_features(fact, store.read(DIM_TABLE)), FEATURES_TABLE)
     return _count(store, FEATURES_TABLE)
 
 

@@ -175,3 +175,34 @@ class LayerStore:
                 self._finish(path)
                 finished += 1
         return finished
+
+    # Month-partitioned tables -------------------------------------------
+
+    def write_by_key(self, df: DataFrame, table: str, key, key_name: str = "month") -> list[str]:
+        """Write `df` into a new part with one folder per key value; returns those folders.
+
+        A version that lists these folders can later swap single folders, so an
+        upsert rewrites only the key values (months) it touches.  The folders are
+        read directly, so the key is not a column of the table.  An empty frame
+        is written as one plain folder to keep its schema.
+        """
+        path = self._next(f"{self.table_dir(table)}/parts", "p")
+        df.withColumn(key_name, key).write.partitionBy(key_name).parquet(path)
+        fs = _Fs(self.spark, path)
+        leaves = sorted(
+            s.getPath().toString()
+            for s in fs.fs.listStatus(fs.path)
+            if s.isDirectory() and s.getPath().getName().startswith(f"{key_name}=")
+        )
+        if leaves:
+            return leaves
+        empty = f"{path}-empty"
+        df.limit(0).write.parquet(empty)
+        return [empty]
+
+
+def key_of(path: str, key_name: str = "month") -> str | None:
+    """The key value of a folder written by `write_by_key`, or None for a plain folder."""
+    leaf = path.rstrip("/").rsplit("/", 1)[-1]
+    prefix = f"{key_name}="
+    return leaf[len(prefix):] if leaf.startswith(prefix) else None
