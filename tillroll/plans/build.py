@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.schema import DIM_SCHEMA, FACT_SCHEMA, FEATURES_SCHEMA, enforce
 from tillroll.operators.features import product_daily_features
 from tillroll.operators.marts import daily_fact, product_dim
 from tillroll.operators.quality import ContractFailure, require_all_passed, run_contracts
@@ -54,7 +55,7 @@ def build_daily_fact(store: LayerStore) -> int:
     """Rebuild the daily fact from stored staging; refuses an empty staging table."""
     staging = store.read(STAGING_TABLE)
     _require_rows(staging, STAGING_TABLE)
-    write_monthly(store, daily_fact(staging), FACT_TABLE)
+    write_monthly(store, enforce(daily_fact(staging), FACT_SCHEMA, FACT_TABLE), FACT_TABLE)
     return _count(store, FACT_TABLE)
 
 
@@ -62,7 +63,7 @@ def build_product_dim(store: LayerStore) -> int:
     """Rebuild the product dimension from stored staging; refuses an empty staging table."""
     staging = store.read(STAGING_TABLE)
     _require_rows(staging, STAGING_TABLE)
-    store.write(product_dim(staging), DIM_TABLE)
+    store.write(enforce(product_dim(staging), DIM_SCHEMA, DIM_TABLE), DIM_TABLE)
     return _count(store, DIM_TABLE)
 
 
@@ -70,7 +71,8 @@ def build_features(store: LayerStore) -> int:
     """Rebuild the feature table from the stored fact and dimension; refuses an empty fact."""
     fact = store.read(FACT_TABLE)
     _require_rows(fact, FACT_TABLE)
-    write_monthly(store, product_daily_features(fact, store.read(DIM_TABLE)), FEATURES_TABLE)
+    features = product_daily_features(fact, store.read(DIM_TABLE))
+    write_monthly(store, enforce(features, FEATURES_SCHEMA, FEATURES_TABLE), FEATURES_TABLE)
     return _count(store, FEATURES_TABLE)
 
 

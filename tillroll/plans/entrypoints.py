@@ -251,9 +251,11 @@ def _stored_features(spark: SparkSession, data_dir: str, prior_window: bool = Fa
 
 
 def train_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the baseline on the time split and return the evaluation record."""
+    """Fit the baseline on the time split; the evaluation record is stored as JSON and returned."""
     record, _, _ = model.evaluate_baseline(_stored_features(spark, data_dir))
-    return record
+    path = f"{new_warehouse(spark, 'train_baseline')}/model_evaluation"
+    model.write_evaluation(record, path)
+    return spark.read.schema(model.EVALUATION_SCHEMA).json(path)
 
 
 def train_baseline_prior_window(spark: SparkSession, data_dir: str) -> DataFrame:
