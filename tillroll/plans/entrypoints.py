@@ -102,63 +102,78 @@ def features_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dataset_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of the feature table: rows, date range, distinct dates, products and countries."""
     return reports.dataset_profile(Layers(spark, data_dir).features)
 
 
 def service_line_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Service lines (postage, fees, adjustments) left out of the marts, per normalised code."""
     return reports.service_line_summary(Layers(spark, data_dir).staging)
 
 
 def returns_rate_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and money sold and returned per product over all history, and the share returned."""
     return reports.returns_rate_by_product(Layers(spark, data_dir).fact)
 
 
 def weekly_product_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly sales and returns per product and country, invoices counted over the whole week."""
     return reports.weekly_product_sales(Layers(spark, data_dir).staging)
 
 
 def monthly_country_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly sales, returns, products sold and sale invoices per country, for trading reports."""
     layers = Layers(spark, data_dir)
     return reports.monthly_country_sales(layers.fact, layers.staging)
 
 
 def top_products_per_country(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k products with the highest sales revenue in each country."""
     return reports.top_products_per_country(Layers(spark, data_dir).fact, k)
 
 
 def rolling_7d_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seven-calendar-day rolling means per series, idle days counting as zero."""
     return reports.rolling_7d_calendar(Layers(spark, data_dir).fact)
 
 
 def country_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals per country across all products, for country-level demand series."""
     return reports.country_daily_totals(Layers(spark, data_dir).fact)
 
 
 def series_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days, span and longest gap of each product-country series, to judge forecastability."""
     return reports.series_profile(Layers(spark, data_dir).fact)
 
 
 def invoice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One summary row per staged invoice, for basket analysis."""
     return reports.invoice_totals(Layers(spark, data_dir).staging)
 
 
 def product_description_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned description each product carried, to review renames and conflicts."""
     return reports.product_description_variants(Layers(spark, data_dir).staging)
 
 
 def new_products_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products by the month they first sold, and how many still sell in the latest month."""
     return reports.new_products_by_month(Layers(spark, data_dir).dim)
 
 
 def dormant_products(spark: SparkSession, data_dir: str, n_days: int = 90) -> DataFrame:
+    """Products idle for more than `n_days` before the latest activity, for inventory review."""
     return reports.dormant_products(Layers(spark, data_dir).dim, n_days)
 
 
 def late_line_report(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:
+    """Per load, how many lines arrived late and how late, to size reprocessing of past days."""
     return reports.late_line_report(read_invoice_lines(spark, data_dir), lag_days)
 
 
 def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows per source file and sheet with their load times, as the load reports them."""
     return reports.source_row_counts(read_invoice_lines(spark, data_dir))
 
 
@@ -166,22 +181,27 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_daily_invoice_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily sale and return invoice counts per grain from hashed invoice keys."""
     return approx.approx_daily_invoice_counts(Layers(spark, data_dir).staging)
 
 
 def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Countries each product sold in, counted over hashed country keys."""
     return approx.approx_product_reach(Layers(spark, data_dir).staging)
 
 
 def approx_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature-table profile with distinct counts over hashed keys and exact rows and range."""
     return approx.approx_profile(Layers(spark, data_dir).features)
 
 
 def approx_split_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time-split cutoff picked by a quantile sketch over the distinct sale dates."""
     return approx.approx_split_cutoff(Layers(spark, data_dir).features)
 
 
 def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Products holding at least `share` of the stock-item lines, which skew per-product work."""
     return approx.approx_hot_products(Layers(spark, data_dir).staging, share)
 
 
@@ -195,6 +215,7 @@ def run_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows that break the non-negative contracts, one row per broken check."""
     return quality.contract_violations(Layers(spark, data_dir).fact)
 
 
@@ -204,15 +225,18 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per source file, complete raw rows and the rows staging drops as repeats."""
     return quality.raw_duplicate_report(read_invoice_lines(spark, data_dir))
 
 
 def incomplete_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows staging drops as incomplete, per missing required column."""
     return quality.incomplete_line_report(read_invoice_lines(spark, data_dir))
 
 
 def freshness_check(spark: SparkSession, data_dir: str, as_of: dt.datetime | None = None,
                     max_lag_hours: float = 48.0) -> DataFrame:
+    """Whether the newest invoice is within `max_lag_hours` of `as_of` (default: the latest load)."""
     return quality.freshness_check(read_invoice_lines(spark, data_dir), as_of, max_lag_hours)
 
 
@@ -227,6 +251,7 @@ def allowed_values_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_layers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quantities and row counts conserved from staging through fact and dimension to features."""
     layers = Layers(spark, data_dir)
     return quality.reconcile_layers(layers.staging, layers.fact, layers.dim, layers.features)
 
@@ -266,6 +291,7 @@ def train_baseline_prior_window(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row labelled train or test by the baseline's date cutoff."""
     feats = _stored_features(spark, data_dir)
     cutoff = model.split_cutoff(feats)
     if cutoff is None:
@@ -313,6 +339,7 @@ def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each waiting file's format, header style, records, load status and earlier duplicate."""
     return landing.file_manifest(read_table(spark, data_dir, "landing_files"))
 
 
