@@ -258,3 +258,23 @@ def source_row_counts(raw: DataFrame) -> DataFrame:
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
     )
+
+
+def product_price_history(staging: DataFrame) -> DataFrame:
+    """Per product and day, the unit prices of its sale lines: lowest, highest, modal and distinct.
+
+    Price changes often sit behind demand shifts.  Lines are first counted per
+    (product, day, price) with a hash aggregate; the modal price (most lines,
+    ties to the lower price) is then picked from that small table.
+    """
+    sales = stock_items(staging).where(~F.col("is_return"))
+    per_price = sales.groupBy("stock_code", sale_date("invoice_date").alias("sale_date"), "price").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    return per_price.groupBy("stock_code", "sale_date").agg(
+        F.sum("n").alias("lines"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.max_by("price", F.struct(F.col("n"), -F.col("price"))).alias("modal_price"),
+        F.count(F.lit(1)).alias("distinct_prices"),
+    )

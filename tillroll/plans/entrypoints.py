@@ -167,6 +167,11 @@ def dormant_products(spark: SparkSession, data_dir: str, n_days: int = 90) -> Da
     return reports.dormant_products(Layers(spark, data_dir).dim, n_days)
 
 
+def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily lowest, highest, modal and distinct unit prices of each product's sale lines."""
+    return reports.product_price_history(Layers(spark, data_dir).staging)
+
+
 def late_line_report(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:
     """Per load, how many lines arrived late and how late, to size reprocessing of past days."""
     return reports.late_line_report(read_invoice_lines(spark, data_dir), lag_days)
