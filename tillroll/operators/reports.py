@@ -278,3 +278,28 @@ def product_price_history(staging: DataFrame) -> DataFrame:
         F.max_by("price", F.struct(F.col("n"), -F.col("price"))).alias("modal_price"),
         F.count(F.lit(1)).alias("distinct_prices"),
     )
+
+
+def customer_return_summary(staging: DataFrame) -> DataFrame:
+    """Per known customer: stock-item lines, invoices, units sold and returned, and the return rate.
+
+    Invoices are counted in two levels (per customer, invoice and return flag,
+    then per customer), so a very active customer is combined map-side and no
+    `Expand` is planned for the two distinct counts.
+    """
+    lines = stock_items(staging).where(F.col("customer_id").isNotNull())
+    ret = F.col("is_return")
+    per_invoice = lines.groupBy("customer_id", "invoice", "is_return").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum(F.when(ret, F.abs(F.col("quantity"))).otherwise(F.col("quantity")).cast("long")).alias("qty"),
+    )
+    zero = F.lit(0).cast("long")
+    out = per_invoice.groupBy("customer_id").agg(
+        F.sum("lines").alias("lines"),
+        F.count(F.lit(1)).alias("invoices"),
+        F.coalesce(F.sum(F.when(~ret, F.col("qty"))), zero).alias("sold_quantity"),
+        F.coalesce(F.sum(F.when(ret, F.col("qty"))), zero).alias("returned_quantity"),
+        F.count_if(ret).alias("return_invoices"),
+    )
+    rate = F.when(F.col("sold_quantity") > 0, F.col("returned_quantity").cast("double") / F.col("sold_quantity"))
+    return out.withColumn("return_rate", rate)

@@ -172,6 +172,11 @@ def product_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.product_price_history(Layers(spark, data_dir).staging)
 
 
+def customer_return_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per known customer, stock-item lines, invoices, units sold and returned, and the return rate."""
+    return reports.customer_return_summary(Layers(spark, data_dir).staging)
+
+
 def late_line_report(spark: SparkSession, data_dir: str, lag_days: int = 2) -> DataFrame:
     """Per load, how many lines arrived late and how late, to size reprocessing of past days."""
     return reports.late_line_report(read_invoice_lines(spark, data_dir), lag_days)
