@@ -187,7 +187,11 @@ class LayerStore:
         is written as one plain folder to keep its schema.
         """
         path = self._next(f"{self.table_dir(table)}/parts", "p")
-        df.withColumn(key_name, key).write.partitionBy(key_name).parquet(path)
+        # REBALANCE groups rows by key and lets adaptive execution split a large
+        # key into several files and merge small ones, instead of every task
+        # writing one small file per key it happens to hold.
+        keyed = df.withColumn(key_name, key).hint("rebalance", key_name)
+        keyed.write.partitionBy(key_name).parquet(path)
         fs = _Fs(self.spark, path)
         leaves = sorted(
             s.getPath().toString()
