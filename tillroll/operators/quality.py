@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.clock import wall_clock
 from tillroll.schemas import DIM_TABLE, FACT_TABLE, LINE_COLUMNS, RAW_TABLE, STAGING_TABLE
 
 
@@ -260,7 +261,7 @@ def incomplete_line_report(raw: DataFrame) -> DataFrame:
 def freshness_check(raw: DataFrame, as_of: dt.datetime | None = None, max_lag_hours: float = 48.0) -> DataFrame:
     """Is the newest invoice within `max_lag_hours` of `as_of` (default: the latest load time)?"""
     agg = raw.agg(F.max("invoice_date").alias("latest_invoice_date"), F.max("loaded_at").alias("latest_loaded_at"))
-    moment = F.col("latest_loaded_at") if as_of is None else F.lit(as_of).cast("timestamp_ntz")
+    moment = F.col("latest_loaded_at") if as_of is None else wall_clock(as_of)
     threshold = moment - F.make_dt_interval(secs=F.lit(float(max_lag_hours) * 3600.0))
     passed = F.coalesce(F.col("latest_invoice_date") >= threshold, F.lit(False))
     message = F.when(

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.clock import wall_clock
 from tillroll.functions.text import (
     clean_country,
     clean_description,
@@ -26,7 +27,7 @@ def batch_timestamp(at: dt.datetime | None = None) -> Column:
     """One wall-clock timestamp for a whole write; `localtimestamp` is fixed per query."""
     if at is None:
         return F.localtimestamp()
-    return F.lit(at).cast("timestamp_ntz")
+    return wall_clock(at)
 
 
 def incomplete_condition(columns: list[str] | None = None) -> Column:
