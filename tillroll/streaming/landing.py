@@ -50,9 +50,13 @@ def ingest_stream(files: DataFrame, store: LayerStore, checkpoint: str) -> Strea
             if token in done:
                 return
         spark = batch.sparkSession
-        rows_part = store.write_part(typed_rows(batch), RAW_TABLE)
-        rejected = file_manifest(batch).where(F.col("status") != "loadable").select("path", "status")
-        rejected_part = store.write_part(rejected, REJECTED_TABLE)
+        batch = batch.persist()
+        try:
+            rows_part = store.write_part(typed_rows(batch), RAW_TABLE)
+            rejected = file_manifest(batch).where(F.col("status") != "loadable").select("path", "status")
+            rejected_part = store.write_part(rejected, REJECTED_TABLE)
+        finally:
+            batch.unpersist()
         token_part = store.write_part(spark.createDataFrame([(token,)], "token string"), BATCHES_TABLE)
         store.recover()
         store.commit_together(
