@@ -36,3 +36,69 @@ def test_scan_matches_pandas(spark, request, data):
             expected.extend(pandas_records(f["path"], f["content"]))
     got = [tuple(r) for r in scan_csv(read_table(spark, data_dir, "landing_files")).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
+
+
+def _is_int(text: str) -> bool:
+    t = text.strip(" ")
+    return bool(__import__("re").fullmatch(r"[+-]?[0-9]+", t)) and -2**31 <= int(t) < 2**31
+
+
+def _is_time(text: str) -> bool:
+    import datetime as dt
+    import re
+
+    if not re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", text):
+        return False
+    try:
+        dt.datetime.strptime(text, "%Y-%m-%d %H:%M:%S")
+    except ValueError:
+        return False
+    return True
+
+
+def _is_price(text: str) -> bool:
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+
+    t = text.strip(" ")
+    if not re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)", t):
+        return False
+    return abs(Decimal(t).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)) < Decimal("1000000")
+
+
+def _customer_ok(text: str) -> bool:
+    t = text.strip(" ")
+    if t.endswith(".0"):
+        t = t[:-2]
+    return t == "" or _is_int(t)
+
+
+def brute_reason(q, d, p, c):
+    if q is not None and not _is_int(q):
+        return "bad_quantity"
+    if d is not None and not _is_time(d):
+        return "bad_invoice_date"
+    if p is not None and not _is_price(p):
+        return "bad_price"
+    if c is not None and not _customer_ok(c):
+        return "bad_customer_id"
+    return None
+
+
+@pytest.mark.parametrize("data", ["sf_mid", "odd_dir"])
+def test_quarantine_matches_brute_force(spark, request, data):
+    from tillroll.sources.landing import quarantine_bad_lines
+
+    data_dir = request.getfixturevalue(data)
+    table = pq.read_table(os.path.join(data_dir, "landing_files.parquet")).to_pylist()
+    expected = set()
+    for f in table:
+        if f["path"].lower().endswith(".csv"):
+            for rec in pandas_records(f["path"], f["content"]):
+                path, number, _, _, _, q, d, p, c, _ = rec
+                reason = brute_reason(q, d, p, c)
+                if reason:
+                    expected.add((path, number, reason))
+    got = {(r["path"], r["record_number"], r["reason"])
+           for r in quarantine_bad_lines(read_table(spark, data_dir, "landing_files")).collect()}
+    assert got == expected
