@@ -91,3 +91,44 @@ def test_single_date_uses_random_split_with_two_warnings(spark, sf_small):
     r = record.first()
     assert r["split_method"] == "random" and len(r["warning"]) == 2
     assert r["n_train"] == math.floor(0.8 * n) and r["n_train"] + r["n_test"] == n
+
+
+def test_evaluation_metrics_match_numpy(spark, sf_small):
+    feats = Layers(spark, sf_small).features.cache()
+    record, _, scored = model.evaluate_baseline(feats)
+    r = record.first()
+    test = scored.where(F.col("side") == "test").select("label", "prediction").collect()
+    y = np.array([t[0] for t in test])
+    yhat = np.array([t[1] for t in test])
+    err = y - yhat
+    assert r["n_test"] == len(test) and r["n_train"] + r["n_test"] == feats.count()
+    assert r["mae"] == round(float(np.mean(np.abs(err))), 4)
+    assert r["rmse"] == round(float(np.sqrt(np.mean(err ** 2))), 4)
+    assert r["r2"] == round(float(1 - np.sum(err ** 2) / np.sum((y - y.mean()) ** 2)), 4)
+    assert r["feature_columns"] == model.BASELINE_FEATURES and r["split_method"] == "time-based"
+
+
+def test_prior_window_means_match_pandas(spark, sf_small):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tillroll.operators.features import product_daily_features
+
+    layers = Layers(spark, sf_small)
+    prior = product_daily_features(layers.fact, layers.dim, start=-7, end=-1, empty_as_zero=True)
+    pdf = prior.select("stock_code", "country", "sale_date", "total_quantity", "total_revenue",
+                       "rolling_7d_quantity", "rolling_7d_revenue").toPandas()
+    pdf = pdf.sort_values(["stock_code", "country", "sale_date"])
+
+    def expect(values):
+        out = []
+        for i in range(len(values)):
+            window = values[max(0, i - 7):i]
+            mean = sum(window, Decimal(0)) / len(window) if window else Decimal(0)
+            out.append(mean.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        return out
+
+    for _, g in pdf.groupby(["stock_code", "country"], sort=False):
+        q = [Decimal(int(v)) for v in g["total_quantity"]]
+        rev = list(g["total_revenue"])
+        assert list(g["rolling_7d_quantity"]) == expect(q)
+        assert list(g["rolling_7d_revenue"]) == expect(rev)
