@@ -26,7 +26,7 @@ def pandas_records(path: str, content: bytes) -> list[tuple]:
     return out
 
 
-@pytest.mark.parametrize("data", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("data", ["sf_mid", "odd_dir", "sf_large"])
 def test_scan_matches_pandas(spark, request, data):
     data_dir = request.getfixturevalue(data)
     table = pq.read_table(os.path.join(data_dir, "landing_files.parquet")).to_pylist()
@@ -85,7 +85,7 @@ def brute_reason(q, d, p, c):
     return None
 
 
-@pytest.mark.parametrize("data", ["sf_mid", "odd_dir"])
+@pytest.mark.parametrize("data", ["sf_mid", "odd_dir", "sf_large"])
 def test_quarantine_matches_brute_force(spark, request, data):
     from tillroll.sources.landing import quarantine_bad_lines
 
@@ -102,3 +102,34 @@ def test_quarantine_matches_brute_force(spark, request, data):
     got = {(r["path"], r["record_number"], r["reason"])
            for r in quarantine_bad_lines(read_table(spark, data_dir, "landing_files")).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("data", ["sf_mid", "odd_dir", "sf_large"])
+def test_manifest_matches_brute_force(spark, request, data):
+    from tillroll.sources.landing import file_manifest
+
+    data_dir = request.getfixturevalue(data)
+    files = pq.read_table(os.path.join(data_dir, "landing_files.parquet")).to_pylist()
+    expected = {}
+    for f in files:
+        path, content = f["path"], f["content"]
+        earliest = min((g for g in files if g["content"] == content),
+                       key=lambda g: (g["modification_time"], g["path"]))["path"]
+        duplicate = earliest if earliest != path else None
+        if not path.lower().endswith(".csv"):
+            expected[path] = (False, None, None, "unsupported_suffix", duplicate)
+            continue
+        header = pd.read_csv(io.BytesIO(content), dtype=str, encoding="utf-8-sig", nrows=0).columns.tolist()
+        style = "export" if "Invoice" in header else "raw" if "invoice" in header else "other"
+        mapped = {EXPORT_HEADER_MAP.get(h, h) for h in header}
+        records = pandas_records(path, content)
+        if not set(LINE_COLUMNS) <= mapped:
+            status = "missing_column"
+        elif any(brute_reason(q, d, p, None) for _, _, _, _, _, q, d, p, _, _ in records):
+            status = "bad_value"
+        else:
+            status = "loadable"
+        expected[path] = (True, style, len(records), status, duplicate)
+    got = {r["path"]: (r["suffix_ok"], r["header_style"], r["records"], r["status"], r["duplicate_of"])
+           for r in file_manifest(read_table(spark, data_dir, "landing_files")).collect()}
+    assert got == expected
