@@ -133,3 +133,29 @@ def test_manifest_matches_brute_force(spark, request, data):
     got = {r["path"]: (r["suffix_ok"], r["header_style"], r["records"], r["status"], r["duplicate_of"])
            for r in file_manifest(read_table(spark, data_dir, "landing_files")).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("data", ["sf_mid", "sf_large"])
+def test_typed_rows_match_brute_force(spark, request, data):
+    import datetime as dt
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tillroll.sources.landing import file_manifest, typed_rows
+
+    data_dir = request.getfixturevalue(data)
+    landing = read_table(spark, data_dir, "landing_files")
+    loadable = {r["path"] for r in file_manifest(landing).collect() if r["status"] == "loadable"}
+    expected = []
+    for f in pq.read_table(os.path.join(data_dir, "landing_files.parquet")).to_pylist():
+        if f["path"] not in loadable:
+            continue
+        for _, _, inv, code, desc, q, d, p, c, country in pandas_records(f["path"], f["content"]):
+            expected.append((
+                inv, code, desc,
+                None if q is None else int(q.strip(" ")),
+                None if d is None else dt.datetime.strptime(d, "%Y-%m-%d %H:%M:%S"),
+                None if p is None else Decimal(p.strip(" ")).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP),
+                c, country, f["path"].rsplit("/", 1)[-1], "csv",
+            ))
+    got = [tuple(r)[:10] for r in typed_rows(landing).collect()]
+    assert sorted(got, key=str) == sorted(expected, key=str)
