@@ -132,3 +132,14 @@ def test_prior_window_means_match_pandas(spark, sf_small):
         rev = list(g["total_revenue"])
         assert list(g["rolling_7d_quantity"]) == expect(q)
         assert list(g["rolling_7d_revenue"]) == expect(rev)
+
+
+def test_random_split_job_sizes(spark, sf_mid):
+    from tillroll.plans import entrypoints as ep
+
+    split = ep.random_split(spark, sf_mid).cache()
+    n = split.count()
+    assert n > 0 and split.where(F.col("side") == "train").count() == math.floor(0.8 * n)
+    assert split.select("sale_date").distinct().count() == 1
+    again = model.random_split(split.drop("side").repartition(5)).select(*split.columns)
+    assert split.exceptAll(again).isEmpty()
