@@ -33,7 +33,7 @@ CERTAIN = {
 #: Patterns whose matches the classifier decides on.
 POSSIBLE = {
     "phone": r"(?<![0-9+.-])(?:\([0-9]{3}\)\x20?|[0-9]{3}[\x20.-])[0-9]{3}[\x20.-][0-9]{4}(?![0-9.-])",
-    "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{16,128}+(?![A-Za-z0-9])",
+    "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,128}+(?![A-Za-z0-9])",
     "number": r"(?<![A-Za-z0-9.,+-])[0-9]{7,19}+(?![A-Za-z0-9.,-])",
 }
 BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
@@ -60,7 +60,11 @@ PROPERTIES = ("certain", "long", "digits_only", "letters_and_digits", "upper_cas
 
 
 def matches(text: Column, pattern: str) -> Column:
-    """start, end (code points, end exclusive), value and the text before, for each match."""
+    """start, end (code points, end exclusive), value and the text before, for each match.
+
+    Every pattern needs an at sign or a digit, which most texts lack; looking for that first is cheap.
+    """
+    needed = F.contains(text, F.lit("@")) if "@" in pattern else F.regexp_like(text, F.lit("[0-9]"))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     between = F.split(text, pattern, -1)
     pairs = F.zip_with(values, F.slice(between, 1, F.size(values)), lambda v, b: F.struct(v.alias("v"), b.alias("b")))
@@ -76,7 +80,7 @@ def matches(text: Column, pattern: str) -> Column:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
     located = F.aggregate(pairs, start, add, lambda state: state["found"])
-    return F.when(F.regexp_like(text, F.lit(pattern)), located).otherwise(F.array().cast(kind))
+    return F.when(needed & F.regexp_like(text, F.lit(pattern)), located).otherwise(F.array().cast(kind))
 
 
 def is_valid(kind: str, value: Column) -> Column:
