@@ -44,8 +44,8 @@ def word_features(word: str) -> list[int]:
     return [zlib.crc32(p.encode()) for p in parts]
 
 
-def labelled_features(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tuple[int, int, dict[int, int]]]:
-    """(toxic, number of words, feature counts) of a bounded sample of labelled documents.
+def labelled_features(docs: DataFrame, labels: DataFrame, per_class: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """(toxic, features, their counts) of a bounded sample of labelled documents.
 
     The sample takes up to `per_class` documents of each label, by a hash of `doc_id`.
     """
@@ -56,63 +56,63 @@ def labelled_features(docs: DataFrame, labels: DataFrame, per_class: int) -> lis
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            features, counts, words = [], [], []
+            features, counts = [], []
             for text in batch.column(1).to_pylist():
                 found: Counter[int] = Counter()
-                tokens = (text or "").lower().split()
-                for word in tokens:
+                for word in (text or "").lower().split():
                     found.update(word_features(word))
                 features.append(np.fromiter(found, "<u4", len(found)).tobytes())
                 counts.append(np.fromiter(found.values(), "<u4", len(found)).tobytes())
-                words.append(len(tokens))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(words, pa.int64()), pa.array(features, pa.binary()), pa.array(counts, pa.binary())],
-                ["toxic", "words", "features", "counts"],
+                [batch.column(0), pa.array(features, pa.binary()), pa.array(counts, pa.binary())],
+                ["toxic", "features", "counts"],
             )
 
     texts = docs.join(F.broadcast(sample), docs["doc_id"] == sample["_id"]).select("_toxic", "text")
-    rows = texts.mapInArrow(count, "toxic long, words long, features binary, counts binary").toLocalIterator()
+    rows = texts.mapInArrow(count, "toxic long, features binary, counts binary").toLocalIterator()
     return [
-        (r["toxic"], r["words"], np.frombuffer(r["features"], "<u4"), np.frombuffer(r["counts"], "<u4")) for r in rows
+        (r["toxic"], np.frombuffer(r["features"], "<u4"), np.frombuffer(r["counts"], "<u4")) for r in rows
     ]
 
 
-def fit_severity(sample: list, n_grades: int = 4, min_docs: int = 4, penalty: float = 0.02) -> SeverityModel | None:
-    """Fit the ordinal regression to binary labels graded by the density of marked features.
+def fit_severity(sample: list, n_grades: int = 4, min_share: float = 0.01, penalty: float = 0.05) -> SeverityModel | None:
+    """Fit the ordinal regression to binary labels graded by the number of marked features.
 
-    Features that toxic documents have far more often than clean ones are kept.  Clean documents
-    have grade 0.  Toxic ones are cut into equal parts by their share of marked words, lightest
+    Features are kept that at least `min_share` of the toxic documents have (and four of them), and
+    far more often than clean ones.  Clean documents
+    have grade 0.  Toxic ones are cut into equal parts by how many marked features they hold, fewest
     first.  All thresholds share the features' weights.  None if a label is missing in the sample.
     """
     toxic = np.array([t for t, *_ in sample])
     if len(set(toxic.tolist())) < 2:
         return None
-    rows = np.repeat(np.arange(len(sample)), [len(f) for _, _, f, _ in sample])
-    names, columns = np.unique(np.concatenate([f for _, _, f, _ in sample]), return_inverse=True)
+    rows = np.repeat(np.arange(len(sample)), [len(f) for _, f, _ in sample])
+    names, columns = np.unique(np.concatenate([f for _, f, _ in sample]), return_inverse=True)
     counts = np.concatenate([c for *_, c in sample]).astype(float)
     in_toxic = np.bincount(columns, toxic[rows], len(names))
     in_clean = np.bincount(columns, 1 - toxic[rows], len(names))
     odds = np.log((in_toxic + 0.5) / (toxic.sum() + 1)) - np.log((in_clean + 0.5) / ((1 - toxic).sum() + 1))
-    marked = (in_toxic >= min_docs) & (odds > 2)
+    marked = (in_toxic >= max(4, min_share * toxic.sum())) & (odds > 4)
     kept = marked[columns]
     rows, counts, columns = rows[kept], np.minimum(counts[kept], 4), (np.cumsum(marked) - 1)[columns[kept]]
     names = names[marked]
 
-    density = np.bincount(rows, counts, len(sample)) / np.maximum(1, [w for _, w, *_ in sample])
-    cuts = np.quantile(density[toxic == 1], np.arange(1, n_grades - 1) / (n_grades - 1))
-    grades = np.where(toxic == 1, 1 + np.searchsorted(cuts, density), 0)
+    amount = np.bincount(rows, counts, len(sample))
+    cuts = np.quantile(amount[toxic == 1], np.arange(1, n_grades - 1) / (n_grades - 1))
+    grades = np.where(toxic == 1, 1 + np.searchsorted(cuts, amount), 0)
 
-    # Gradient descent with momentum on the cumulative log-likelihood; weights stay non-negative,
-    # so a long clean text cannot hide a toxic passage.
+    # Gradient descent on the cumulative log-likelihood, each step scaled by the slopes so far (Adagrad).
+    # Weights stay non-negative, so a long clean text cannot hide a toxic passage.
     weights, thresholds = np.zeros(len(names)), np.arange(n_grades - 1, dtype=float)
     above = (grades[:, None] > np.arange(n_grades - 1)).astype(float)
-    pull, shift = np.zeros(len(names)), np.zeros(n_grades - 1)
-    for _ in range(400):
+    steep, steep_thresholds = np.full(len(names), 1e-9), np.full(n_grades - 1, 1e-9)
+    for _ in range(500):
         scores = np.bincount(rows, counts * weights[columns], len(sample))
         error = (_sigmoid(np.subtract.outer(scores, thresholds)) - above) / len(sample)
         slope = np.bincount(columns, counts * error.sum(1)[rows], len(names)) + penalty * weights / len(sample)
-        pull, shift = 0.9 * pull - 2 * slope, 0.9 * shift + 2 * error.sum(0)
-        weights, thresholds = np.maximum(0, weights + pull), np.sort(thresholds + shift)
+        steep, steep_thresholds = steep + slope**2, steep_thresholds + error.sum(0) ** 2
+        weights = np.maximum(0, weights - 0.5 * slope / np.sqrt(steep))
+        thresholds = np.sort(thresholds + 0.5 * error.sum(0) / np.sqrt(steep_thresholds))
     return SeverityModel(dict(zip(names.tolist(), weights.tolist(), strict=True)), thresholds)
 
 
@@ -131,7 +131,7 @@ class _WordWeights(dict):
         return weight
 
 
-def score_severity(docs: DataFrame, model: SeverityModel | None, reject_from: float = 0.5) -> DataFrame:
+def score_severity(docs: DataFrame, model: SeverityModel | None, reject_from: float = 0.4) -> DataFrame:
     """The documents with severity (expected grade), grade (most likely) and rejected.
 
     A document is rejected when the probability of any grade above 0 is at least `reject_from`.
@@ -165,7 +165,7 @@ def score_severity(docs: DataFrame, model: SeverityModel | None, reject_from: fl
     return docs.mapInArrow(score, widened(docs, severity="double", grade="long", rejected="boolean"))
 
 
-def rate_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3_000, reject_from: float = 0.5) -> DataFrame:
+def rate_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3_000, reject_from: float = 0.4) -> DataFrame:
     """Fit on up to `per_class` labelled documents of each label and score all documents.
 
     `labels` has doc_id and toxic (0 or 1; other values are not used).
