@@ -23,6 +23,8 @@ from tillroll.llm.shared import send_package, stored
 BAND_RATIO = 1.5
 #: Chance that a document has a given shingle of an unrelated one, for estimating needless meetings.
 COMMON = 0.05
+#: 64-bit words of parity bits for each set.
+SKETCH_WORDS = 16
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -50,6 +52,16 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     return np.unique(_mixed(runs))
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """`SKETCH_WORDS` words of bits, one for each bucket of shingles: whether it holds an odd number.
+
+    Two sets differ in at least as many shingles as their parities differ in bits, so the bits
+    rule out most sets that are similar but not enough, without comparing the sets.
+    """
+    buckets = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    return np.packbits(buckets & 1).view(np.int64)
+
+
 def set_id(shingles: np.ndarray) -> int | None:
     """A 64-bit name for the set; None for an empty one."""
     if not len(shingles):
@@ -145,7 +157,7 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
 
     Documents with equal sets count as one set throughout.  Each set is first compared with one
     partner at each key, and the links found join most near copies.  Then all sets that meet at a key
-    and are still in different components are compared.  So no link between components is missed,
+    and are still in different components are compared, first by `parities`.  So no link between components is missed,
     and large groups of near copies are not compared pair by pair.  Sets are known by 64-bit hashes.
 
     Null and empty texts have no shingles and are linked with nothing.  Rows that share a `doc_id`
@@ -186,8 +198,8 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
         _with_sets(
             docs.join(members, "doc_id", "left_semi"),
             width,
-            lambda _, s, __: (set_id(s), s.view(np.int64)),
-            "set long, shingles array<long>",
+            lambda _, s, __: (set_id(s), s.view(np.int64), parities(s)),
+            "set long, shingles array<long>, parities array<long>",
         ).dropDuplicates(["set"]),
         "shingle-sets",
     )
@@ -199,10 +211,17 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     here = shared.select("key", "set").join(joined, shared["set"] == joined["node"], "left")
     here = here.select("key", "set", F.coalesce("component", "set").alias("component"))
     apart = here.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("top")).where("low != top")
-    open_keys = stored(here.join(apart.select("key"), "key", "left_semi"), "open-keys")
+    words = [F.col("parities")[i].alias(f"p{i}") for i in range(SKETCH_WORDS)]
+    sketches = contents.select("set", F.size("shingles").alias("n"), *words)
+    open_keys = stored(here.join(apart.select("key"), "key", "left_semi").join(sketches, "set"), "open-keys")
+    differing = " + ".join(f"bit_count(a.p{i} ^ b.p{i})" for i in range(SKETCH_WORDS))
+    may_link = f"({differing}) * {100 + percent} <= (a.n + b.n) * {100 - percent}"
     rest = (
         open_keys.alias("a")
-        .join(open_keys.alias("b"), F.expr("a.key = b.key and a.set < b.set and a.component != b.component"))
+        .join(
+            open_keys.alias("b"),
+            F.expr(f"a.key = b.key and a.set < b.set and a.component != b.component and {may_link}"),
+        )
         .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
         .distinct()
         .join(pairs, ["a", "b"], "left_anti")
