@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.shared import send_package, stored
+from tillroll.llm.shared import rows_with, send_package, stored
 
 #: Characters that do not count when texts are compared.
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -84,7 +84,7 @@ def copy_groups(docs: DataFrame, prefix_bytes: int = 1024) -> DataFrame:
 
     same_length = measured.join(several(measured, "size"), "size", "left_semi")
     same_start = same_length.join(several(same_length, "size", "prefix"), ["size", "prefix"], "left_semi")
-    again = texts.join(same_start.select("doc_id"), "doc_id", "left_semi")
+    again = rows_with(texts, stored(same_start.select("doc_id").distinct(), "copy-candidates"), "doc_id")
     hashed = stored(again.mapInArrow(read_whole, "doc_id long, n_points long, whole binary"), "copy-hashes")
 
     best = F.min(F.struct((-F.col("n_points")).alias("shorter"), "doc_id"))

@@ -7,6 +7,7 @@ import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.plans.scratch import new_warehouse
@@ -54,3 +55,13 @@ def widened(frame: DataFrame, **columns: str) -> StructType:
     for name, kind in columns.items():
         schema.add(name, kind)
     return schema
+
+
+def rows_with(frame: DataFrame, ids: DataFrame, key: str, most: int = 2_000_000) -> DataFrame:
+    """The frame's rows whose key is among the distinct `ids`.
+
+    Up to `most` keys go to every executor, which takes some 100 MB at most and spares the frame a
+    shuffle.  More keys are joined by shuffling.
+    """
+    few = ids.count() <= most
+    return frame.join(F.broadcast(ids) if few else ids, key, "left_semi")

@@ -17,12 +17,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.components import connected_components
-from tillroll.llm.shared import send_package, stored
+from tillroll.llm.shared import rows_with, send_package, stored
 
 #: Sets are compared within bands of sizes; a band's largest size is this many times its smallest.
 BAND_RATIO = 1.5
-#: Chance that a document has a given shingle of an unrelated one, for estimating needless meetings.
-COMMON = 0.05
+#: What it costs when two unrelated sets meet, in keys.
+MEETING = 20
 #: 64-bit words of parity bits for each set.
 SKETCH_WORDS = 16
 
@@ -82,25 +82,37 @@ def band_of(size: int) -> int:
     return int(np.searchsorted(band_edges(), size, "right")) - 1
 
 
-def allocate(band: int, percent: int, n_sets: int) -> tuple[int, int]:
-    """Numbers of exact and of one-deletion segments for a band, by least cost.
+def allocate(band: int, percent: int, n_sets: int) -> tuple[int, int, int]:
+    """Numbers of exact segments, one-deletion segments and spare segments for a band.
 
-    Together they must tolerate one difference more than two linked sets of the band can have.
-    The cost counts the keys of a set and the unrelated sets that it is expected to meet at them.
+    The exact segments count once and the others twice; together they exceed by one the differences
+    that two linked sets of the band can have.  Unrelated sets meet mainly at segments that are empty
+    in both.  So there are two ways, and the cheaper one by expected keys and meetings is taken:
+
+    - Further exact segments are spare.  Linked sets then agree in more segments than are spare,
+      so a set with no more empty segments than that need not post them.
+    - Some segments tolerate a deletion, which makes all segments larger and seldom empty.
     """
     low, top = band_edges()[band], band_edges()[band + 1] - 1
     needed = 2 * top * (100 - percent) // (100 + percent) + 1
+    if needed == 1:
+        return 0, 0, 0  # only equal sets are linked, and they are one set already
 
     def cost(deletions: int) -> float:
         members = low / (needed - deletions)
-        exact = (needed - 2 * deletions) * (1 + n_sets * COMMON**members)
-        return exact + deletions * (1 + members) * (1 + n_sets * COMMON ** max(0, members - 1))
+        empty = n_sets * np.exp(-2 * members)
+        exact = (needed - 2 * deletions) * (1 + MEETING * empty)
+        return exact + deletions * (1 + members) * (1 + MEETING * empty * (1 + members))
 
+    spare = needed // 8
+    segments = needed + spare
     deletions = min(range(needed // 2 + 1), key=cost)
-    return needed - 2 * deletions, deletions
+    if segments * np.exp(-low / segments) < 0.7 * spare and segments < cost(deletions):
+        return segments, 0, spare
+    return needed - 2 * deletions, deletions, 0
 
 
-def segment_keys(shingles: np.ndarray, percent: int, plan: dict[int, tuple[int, int]]) -> np.ndarray:
+def segment_keys(shingles: np.ndarray, percent: int, plan: dict[int, tuple[int, int, int]]) -> np.ndarray:
     """The keys at which a set meets all sets it may be linked with.
 
     A set is posted in its own band, and in the next one if it may be linked with sets there.
@@ -112,15 +124,19 @@ def segment_keys(shingles: np.ndarray, percent: int, plan: dict[int, tuple[int,
             break
         if scheme not in plan:
             continue
-        exact, deletions = plan[scheme]
+        exact, deletions, spare = plan[scheme]
         n = exact + deletions
+        if not n:
+            continue
         # Shingles are sorted, so a segment of the universe is a slice.
         starts = np.arange(n, dtype=np.float64) * (2.0**64 / n)
         bounds = np.append(np.searchsorted(shingles, starts.astype(np.uint64)), len(shingles))
         sums = np.append(np.uint64(0), np.cumsum(mixed, dtype=np.uint64))
         sums = sums[bounds[1:]] - sums[bounds[:-1]]
         names = _mixed(np.arange(n, dtype=np.uint64) + np.uint64((scheme + 1) << 40))
-        found.append(_mixed(sums + names))
+        empty = bounds[1:] == bounds[:-1]
+        posted = ~empty if empty.sum() <= spare else slice(None)
+        found.append(_mixed(sums + names)[posted])
         if deletions:
             tail = slice(bounds[exact], None)
             segment = np.repeat(np.arange(exact, n), np.diff(bounds[exact:]))
@@ -165,11 +181,24 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     send_package(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    words = [f"p{i}" for i in range(SKETCH_WORDS)]
     measured = stored(
-        _with_sets(docs, width, lambda doc_id, s, _: (doc_id, len(s), set_id(s)), "doc_id long, n_shingles long, set long"),
+        _with_sets(
+            docs,
+            width,
+            lambda doc_id, s, _: (doc_id, len(s), set_id(s), *parities(s).tolist()),
+            "doc_id long, n_shingles long, set long, " + ", ".join(f"{w} long" for w in words),
+        ),
         "shingle-counts",
     )
-    sets = measured.where("set is not null").groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"))
+    sets = stored(
+        measured.where("set is not null")
+        .groupBy("set")
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(w).alias(w) for w in words]),
+        "shingle-sketches",
+    )
+    differing = " + ".join(f"bit_count(a.{w} ^ b.{w})" for w in words)
+    may_link = f"({differing}) * {100 + percent} <= (a.n + b.n) * {100 - percent}"
     floor = F.floor(F.log(F.col("n").cast("double")) * 4)
     sizes = sets.groupBy(floor).agg(F.count("*").alias("sets"), F.min("n").alias("low"), F.max("n").alias("top")).collect()
     n_sets: dict[int, int] = {}
@@ -193,40 +222,46 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     )
     shared = stored(met.where("set != first or set != next"), "shared-keys")
 
-    members = sets.join(shared.select("set").distinct(), "set", "left_semi").select("doc_id")
-    contents = stored(
-        _with_sets(
-            docs.join(members, "doc_id", "left_semi"),
-            width,
-            lambda _, s, __: (set_id(s), s.view(np.int64), parities(s)),
-            "set long, shingles array<long>, parities array<long>",
-        ).dropDuplicates(["set"]),
-        "shingle-sets",
-    )
+    def verified(pairs: DataFrame) -> DataFrame:
+        """The pairs (a, b) whose sets are similar enough, counted on the sets."""
+        pairs = stored(pairs, "set-pairs")
+        either = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+        members = stored(sets.join(either, "set", "left_semi").select("doc_id"), "set-members")
+        contents = stored(
+            _with_sets(
+                rows_with(docs, members, "doc_id"),
+                width,
+                lambda _, s, __: (set_id(s), s.view(np.int64)),
+                "set long, shingles array<long>",
+            ),
+            "shingle-sets",
+        )
+        a = contents.select(F.col("set").alias("a"), F.col("shingles").alias("of_a"))
+        b = contents.select(F.col("set").alias("b"), F.col("shingles").alias("of_b"))
+        both = F.size(F.array_intersect("of_a", "of_b"))
+        union = F.size("of_a") + F.size("of_b") - both
+        similar = pairs.join(a, "a").join(b, "b").where(100 * both >= percent * union)
+        return stored(similar.select("a", "b").distinct(), "set-links")
+
     one_each = shared.select(F.explode(F.array("first", "last")).alias("a"), F.col("set").alias("b"))
-    pairs = one_each.where("a != b").distinct()
-    links = stored(_verified(pairs, contents, percent), "set-links")
+    tested = (
+        one_each.where("a != b").distinct().alias("pair")
+        .join(sets.alias("a"), F.expr("pair.a = a.set"))
+        .join(sets.alias("b"), F.expr(f"pair.b = b.set and {may_link}"))
+        .select("pair.a", "pair.b")
+    )
+    links = verified(tested)
     joined = connected_components(links)
 
     here = shared.select("key", "set").join(joined, shared["set"] == joined["node"], "left")
     here = here.select("key", "set", F.coalesce("component", "set").alias("component"))
     apart = here.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("top")).where("low != top")
-    words = [F.col("parities")[i].alias(f"p{i}") for i in range(SKETCH_WORDS)]
-    sketches = contents.select("set", F.size("shingles").alias("n"), *words)
-    open_keys = stored(here.join(apart.select("key"), "key", "left_semi").join(sketches, "set"), "open-keys")
-    differing = " + ".join(f"bit_count(a.p{i} ^ b.p{i})" for i in range(SKETCH_WORDS))
-    may_link = f"({differing}) * {100 + percent} <= (a.n + b.n) * {100 - percent}"
-    rest = (
-        open_keys.alias("a")
-        .join(
-            open_keys.alias("b"),
-            F.expr(f"a.key = b.key and a.set < b.set and a.component != b.component and {may_link}"),
-        )
-        .select(F.col("a.set").alias("a"), F.col("b.set").alias("b"))
-        .distinct()
-        .join(pairs, ["a", "b"], "left_anti")
+    open_keys = stored(
+        here.join(apart.select("key"), "key", "left_semi").join(sets.drop("doc_id"), "set"), "open-keys"
     )
-    more = stored(_verified(rest, contents, percent), "set-links")
+    apart = F.expr(f"a.key = b.key and a.set < b.set and a.component != b.component and {may_link}")
+    rest = open_keys.alias("a").join(open_keys.alias("b"), apart)
+    more = verified(rest.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct())
     if not more.isEmpty():
         joined = connected_components(links.union(more))
 
@@ -237,12 +272,3 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     return named.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id")
     )
-
-
-def _verified(pairs: DataFrame, contents: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets are similar enough, counted on the sets."""
-    a = contents.select(F.col("set").alias("a"), F.col("shingles").alias("of_a"))
-    b = contents.select(F.col("set").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - both
-    return pairs.join(a, "a").join(b, "b").where(100 * both >= percent * union).select("a", "b")

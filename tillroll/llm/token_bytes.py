@@ -75,7 +75,7 @@ class TokenBytes(dict):
 
     def __missing__(self, chunk: str) -> bytes:
         word = chunk.rstrip(string.punctuation)
-        if self.plain_words and word.isalpha() and max(word) < "İ":
+        if self.plain_words and word.isalpha() and (word.isascii() or max(word) < "İ"):
             mark = chunk[len(word) :]
             ids = self[word] + self.marks[mark] if mark else self.word(f" {word}")
         elif self.space_counts and chunk[:1] != "\n":
