@@ -36,7 +36,7 @@ POSSIBLE = {
     "secret": r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])(?=[0-9]*+[A-Za-z])[A-Za-z0-9]{16,128}+(?![A-Za-z0-9])",
     "number": r"(?<![A-Za-z0-9.,+-])[0-9]{7,19}+(?![A-Za-z0-9.,-])",
 }
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: Words nearby that speak for a kind, and words that speak against all kinds.
 CONTEXT = {
