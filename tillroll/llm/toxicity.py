@@ -111,8 +111,8 @@ def fit_severity(sample: list, n_grades: int = 4, min_share: float = 0.01, penal
         error = (_sigmoid(np.subtract.outer(scores, thresholds)) - above) / len(sample)
         slope = np.bincount(columns, counts * error.sum(1)[rows], len(names)) + penalty * weights / len(sample)
         steep, steep_thresholds = steep + slope**2, steep_thresholds + error.sum(0) ** 2
-        weights = np.maximum(0, weights - 0.5 * slope / np.sqrt(steep))
-        thresholds = np.sort(thresholds + 0.5 * error.sum(0) / np.sqrt(steep_thresholds))
+        weights = np.maximum(0, weights - 2 * slope / np.sqrt(steep))
+        thresholds = np.sort(thresholds + 2 * error.sum(0) / np.sqrt(steep_thresholds))
     return SeverityModel(dict(zip(names.tolist(), weights.tolist(), strict=True)), thresholds)
 
 
@@ -131,7 +131,7 @@ class _WordWeights(dict):
         return weight
 
 
-def score_severity(docs: DataFrame, model: SeverityModel | None, reject_from: float = 0.4) -> DataFrame:
+def score_severity(docs: DataFrame, model: SeverityModel | None, reject_from: float = 0.5) -> DataFrame:
     """The documents with severity (expected grade), grade (most likely) and rejected.
 
     A document is rejected when the probability of any grade above 0 is at least `reject_from`.
@@ -165,7 +165,7 @@ def score_severity(docs: DataFrame, model: SeverityModel | None, reject_from: fl
     return docs.mapInArrow(score, widened(docs, severity="double", grade="long", rejected="boolean"))
 
 
-def rate_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3_000, reject_from: float = 0.4) -> DataFrame:
+def rate_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3_000, reject_from: float = 0.5) -> DataFrame:
     """Fit on up to `per_class` labelled documents of each label and score all documents.
 
     `labels` has doc_id and toxic (0 or 1; other values are not used).
