@@ -24,7 +24,7 @@ def test_all_pass_on_clean_lines(spark):
     assert len({(r["table"], r["check_name"]) for r in rows}) == 11
     assert all(r["passed"] for r in rows)
     counts = {r["table"]: r["message"] for r in rows if r["check_name"] == "row_count"}
-    assert counts == {"staging.stg_online_retail": "row count = 2", "marts.fct_daily_product_sales": "row count = 1"}
+    assert counts == {"staging.stg_online_retail": "rows found: 2", "marts.fct_daily_product_sales": "rows found: 1"}
 
 
 def test_only_row_counts_fail_on_empty_tables(spark):
@@ -44,9 +44,9 @@ def test_negative_values_fail_and_gate_raises(spark):
     staging = stage_lines(raw_df(spark, [raw_line(quantity=-3, price="-1.0000", customer_id="0")]))
     res = run_contracts(staging, daily_fact(staging), product_dim(staging))
     got = {r["check_name"]: (r["passed"], r["message"]) for r in res.collect()}
-    assert got["positive_price"] == (False, "1 rows with negative price")
-    assert got["valid_customer_id"] == (False, "1 rows with customer_id <= 0")
-    assert got["non_negative_quantities"] == (False, "1 rows with negative quantities")
+    assert got["positive_price"] == (False, "1 lines priced below zero")
+    assert got["valid_customer_id"] == (False, "1 lines with a customer number of zero or less")
+    assert got["non_negative_quantities"] == (False, "1 rows hold a quantity below zero")
     assert got["non_negative_revenue"][0] is True  # -3 × -1.00 = +3.00
     with pytest.raises(ContractFailure):
         require_all_passed(res)
@@ -65,8 +65,8 @@ def test_null_keys_grain_counts_tuple_but_primary_key_does_not(spark):
     ).select(*DIM_COLUMNS)
     got = results(spark, staging, fact, dim)
     assert got["grain_uniqueness"][0] is True
-    assert got["primary_key_unique"] == (False, "1 duplicate stock_codes")
-    assert got["date_ordering"] == (False, "1 rows with inverted dates")
+    assert got["primary_key_unique"] == (False, "1 surplus product rows")
+    assert got["date_ordering"] == (False, "1 products end before they start")
 
 
 def test_null_core_columns_are_listed(spark):
@@ -78,5 +78,5 @@ def test_null_core_columns_are_listed(spark):
     )
     got = results(spark, staging, daily_fact(stage_lines(raw_df(spark, [raw_line()]))),
                   product_dim(stage_lines(raw_df(spark, [raw_line()]))))
-    assert got["not_null_core"] == (False, "invoice: 1 NULLs; country: 1 NULLs")
-    assert got["boolean_flags_not_null"] == (False, "is_stock_item: 1 NULLs")
+    assert got["not_null_core"] == (False, "invoice: 1 missing; country: 1 missing")
+    assert got["boolean_flags_not_null"] == (False, "is_stock_item: 1 missing")

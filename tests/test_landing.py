@@ -74,3 +74,17 @@ def test_quarantine_reasons_in_order(spark):
             "5,A,B,1,2025-12-01 00:00:00,1.00,14087.0,UK\n").encode()
     got = {r["record_number"]: r["reason"] for r in quarantine_bad_lines(files(spark, [("/in/q.csv", body)])).collect()}
     assert got == {1: "bad_quantity", 2: "bad_invoice_date", 3: "bad_price", 4: "bad_customer_id"}
+
+
+def test_odd_files_keep_their_text_and_do_not_stop_others(spark):
+    # File contents are made up: a lone carriage return, a very long field, second 60, bytes that are not UTF-8.
+    from tillroll.sources.csv_cells import parse_file
+    from tillroll.sources.landing import parse_invoice_date
+
+    header = b"invoice,stock_code,description\n"
+    rows = parse_file("a.csv", header + b"1,2,left\rright\r\n3,4," + b"x" * 200_000 + b"\n")
+    assert rows["description"].tolist()[1:] == ["left\rright", "x" * 200_000]
+    broken = parse_file("b.csv", header + b"1,2,\xff\n")
+    assert broken["header"].tolist() == [[]]
+    times = spark.createDataFrame([("2024-01-01 10:00:60",), ("2024-01-01 10:00:59",)], "t string")
+    assert [r[0] is None for r in times.select(parse_invoice_date(times["t"])).collect()] == [True, False]

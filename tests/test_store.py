@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import pytest
 
+from tests.rows import raw_df, raw_line
+from tillroll.operators.staging import stage_lines
+from tillroll.plans.incremental import ensure_layers
 from tillroll.plans.scratch import new_warehouse
 from tillroll.plans.store import LayerStore
+from tillroll.schemas import STAGING_TABLE
 
 
 def values(df):
@@ -46,3 +50,11 @@ def test_adopt_external_table(spark, sf_small):
     store = LayerStore(spark, new_warehouse(spark, "test-store4"))
     store.adopt("raw.t", [f"{sf_small}/region.parquet"])
     assert store.read("raw.t").count() == spark.read.parquet(f"{sf_small}/region.parquet").count()
+
+
+def test_filled_layers_without_merge_state_are_left_alone(spark):
+    store = LayerStore(spark, new_warehouse(spark, "test-store"))
+    store.write(stage_lines(raw_df(spark, [raw_line()])), STAGING_TABLE)
+    with pytest.raises(RuntimeError, match="initial_build"):
+        ensure_layers(store)
+    assert store.read(STAGING_TABLE).count() == 1

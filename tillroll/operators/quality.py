@@ -43,8 +43,8 @@ def non_empty(name: str = "row_count") -> Rule:
         name,
         {n: F.count(F.lit(1))},
         F.col(n) > 0,
-        F.when(F.col(n) > 0, F.concat(F.lit("row count = "), F.col(n).cast("string"))).otherwise(
-            F.lit("table is empty")
+        F.when(F.col(n) > 0, F.concat(F.lit("rows found: "), F.col(n).cast("string"))).otherwise(
+            F.lit("no rows found")
         ),
     )
 
@@ -52,7 +52,7 @@ def non_empty(name: str = "row_count") -> Rule:
 def not_null(name: str, columns: list[str], pass_message: str) -> Rule:
     measures = {f"{name}__{c}": F.count_if(F.col(c).isNull()) for c in columns}
     bad = [
-        F.when(F.col(k) > 0, F.concat(F.lit(f"{c}: "), F.col(k).cast("string"), F.lit(" NULLs")))
+        F.when(F.col(k) > 0, F.concat(F.lit(f"{c}: "), F.col(k).cast("string"), F.lit(" missing")))
         for k, c in zip(measures, columns)
     ]
     total = sum((F.col(k) for k in measures), F.lit(0))
@@ -120,16 +120,16 @@ def staging_rules() -> list[Rule]:
         not_null(
             "not_null_core",
             ["invoice", "stock_code", "quantity", "invoice_date", "price", "country"],
-            "all core columns non-null",
+            "required columns are filled",
         ),
-        row_predicate("positive_price", F.col("price") < 0, "all prices >= 0", " rows with negative price"),
+        row_predicate("positive_price", F.col("price") < 0, "no price below zero", " lines priced below zero"),
         row_predicate(
             "valid_customer_id",
             F.col("customer_id") <= 0,
-            "all non-null customer_ids > 0",
-            " rows with customer_id <= 0",
+            "customer numbers are positive",
+            " lines with a customer number of zero or less",
         ),
-        not_null("boolean_flags_not_null", ["is_return", "is_stock_item"], "boolean flags non-null"),
+        not_null("boolean_flags_not_null", ["is_return", "is_stock_item"], "both flags are set"),
     ]
 
 
@@ -139,32 +139,32 @@ def fact_rules() -> list[Rule]:
         unique_key(
             "grain_uniqueness",
             F.struct("stock_code", "sale_date", "country"),
-            "grain is unique",
-            " duplicate grain rows",
+            "one row per product, day and country",
+            " surplus rows for their product, day and country",
         ),
         row_predicate(
             "non_negative_quantities",
             (F.col("total_quantity") < 0) | (F.col("return_quantity") < 0),
-            "all quantities >= 0",
-            " rows with negative quantities",
+            "no quantity below zero",
+            " rows hold a quantity below zero",
         ),
         row_predicate(
             "non_negative_revenue",
             (F.col("total_revenue") < 0) | (F.col("return_revenue") < 0),
-            "all revenue >= 0",
-            " rows with negative revenue",
+            "no revenue below zero",
+            " rows hold revenue below zero",
         ),
     ]
 
 
 def dim_rules() -> list[Rule]:
     return [
-        unique_key("primary_key_unique", F.col("stock_code"), "stock_code is unique", " duplicate stock_codes"),
+        unique_key("primary_key_unique", F.col("stock_code"), "one row per product", " surplus product rows"),
         row_predicate(
             "date_ordering",
             F.col("first_seen") > F.col("last_seen"),
-            "all first_seen <= last_seen",
-            " rows with inverted dates",
+            "no product ends before it starts",
+            " products end before they start",
         ),
     ]
 

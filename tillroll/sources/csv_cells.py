@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import csv
 import io
+import re
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -47,17 +49,26 @@ def map_header(header: list[str]) -> dict[str, int]:
 def decode_records(content: bytes) -> Iterator[list[str]]:
     """CSV records of UTF-8 bytes: BOM ignored, LF or CRLF, doubled quotes, quoted line breaks.
 
-    A quote inside an unquoted field is literal.  Blank lines are skipped.
+    A quote inside an unquoted field is literal.  Blank lines are skipped.  Fields may have any
+    length.  A carriage return without a line feed is text; `csv` would end the record there, so a
+    character that the file lacks stands for it meanwhile.
     """
     text = bytes(content).decode("utf-8-sig")
+    csv.field_size_limit(sys.maxsize)
+    stand_in = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    text = re.sub(r"\r(?!\n)", stand_in, text)
     for record in csv.reader(io.StringIO(text, newline=""), strict=False):
         if record:
-            yield record
+            yield [field.replace(stand_in, "\r") for field in record]
 
 
 def parse_file(path: str, content: bytes) -> pd.DataFrame:
+    """The file's header row and records; a file that is not UTF-8 has an empty header only."""
     records = decode_records(content)
-    header = next(records, None)
+    try:
+        header = next(records, None)
+    except UnicodeDecodeError:
+        header = None
     positions = map_header(header or [])
     present = [c for c in LINE_COLUMNS if c in positions]
     rows = [[path, 0, header or [], present] + [None] * len(LINE_COLUMNS)]

@@ -55,7 +55,7 @@ def parse_invoice_date(text: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' as a wall-clock timestamp, or NULL when malformed or not a real time."""
     parts = [F.regexp_extract(text, TIMESTAMP_PATTERN, i).try_cast("int") for i in range(1, 7)]
     return F.when(
-        text.rlike(TIMESTAMP_PATTERN),
+        text.rlike(TIMESTAMP_PATTERN) & (parts[5] < 60),
         F.try_make_timestamp_ntz(*parts),
     )
 

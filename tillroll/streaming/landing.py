@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.plans.store import LayerStore
 from tillroll.schemas import RAW_TABLE
 from tillroll.sources.landing import file_manifest, typed_rows
+from tillroll.streaming.tokens import batch_token
 
 REJECTED_TABLE = "raw.rejected_files"
 BATCHES_TABLE = "meta.ingested_batches"
@@ -44,7 +45,8 @@ def ingest_stream(files: DataFrame, store: LayerStore, checkpoint: str) -> Strea
     """Append the rows of every arriving loadable file to the raw table, each file once."""
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
-        token = f"batch-{batch_id}"
+        token = batch_token(batch.sparkSession, checkpoint, batch_id)
+        store.recover()  # a stopped writer may have recorded this batch in some tables only
         if store.exists(BATCHES_TABLE):
             done = {r[0] for r in store.read(BATCHES_TABLE).collect()}
             if token in done:
@@ -58,7 +60,6 @@ def ingest_stream(files: DataFrame, store: LayerStore, checkpoint: str) -> Strea
         finally:
             batch.unpersist()
         token_part = store.write_part(spark.createDataFrame([(token,)], "token string"), BATCHES_TABLE)
-        store.recover()
         store.commit_together(
             {
                 RAW_TABLE: (store.parts(RAW_TABLE) or []) + [rows_part],
