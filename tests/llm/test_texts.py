@@ -6,12 +6,22 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from tillroll.llm.exact_copies import copy_groups
 from tillroll.llm.line_runs import drop_repeated_lines
 from tillroll.llm.personal_data import KINDS, find_personal_data, span_list
-from tillroll.llm.shingle_links import allocate, band_of, linked_documents, segment_keys, shingle_set
+from tillroll.llm.shingle_links import (
+    FOLDED,
+    MAY_LINK,
+    allocate,
+    band_of,
+    linked_documents,
+    parities,
+    segment_keys,
+    shingle_set,
+)
 from tillroll.llm.toxicity import rate_toxicity
 from tillroll.llm.url_terms import SiteRule, judge_urls, split_url
 
@@ -87,6 +97,25 @@ def test_links_equal_a_comparison_of_all_pairs(spark, width, percent):
     assert [rows[i]["component_id"] for i in range(len(texts))] == components(sets, percent)
 
 
+def test_parity_bits_keep_linked_sets_and_rule_out_most_others(spark):
+    rng, rows = np.random.default_rng(5), []
+    for size in (1, 40, 63, 64, 70, 127, 128, 1030, 6000):  # sizes about those where the number of bits doubles
+        for changed in (0, 0.05, 0.1, 0.3, 1):
+            a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+            for added in (0, int(size * changed)):
+                b = np.unique(np.append(a[int(size * changed) :], rng.integers(0, 2**63, added, dtype=np.uint64)))
+                if len(b):
+                    both = len(np.intersect1d(a, b))
+                    linked = 100 * both >= 80 * (len(a) + len(b) - both)
+                    rows.append(((len(a), parities(a).tolist()), (len(b), parities(b).tolist()), linked))
+    side = "struct<n: long, p: array<long>>"
+    pairs = spark.createDataFrame(rows, f"a {side}, b {side}, linked boolean")
+    may_link = MAY_LINK.format(percent=80, folded_a=FOLDED.format("a.p"), folded_b=FOLDED.format("b.p"))
+    found = [tuple(r) for r in pairs.selectExpr("linked", may_link).collect()]
+    assert (True, False) not in found
+    assert found.count((False, True)) < 0.2 * found.count((False, False))
+
+
 def test_linked_sets_always_meet_at_a_key():
     rng = random.Random(5)
     for n_sets in (10, 10**9):  # few sets choose exact segments, very many choose deletions

@@ -23,8 +23,19 @@ from tillroll.llm.shared import rows_with, send_package, stored
 BAND_RATIO = 1.5
 #: What it costs when two unrelated sets meet, in keys.
 MEETING = 20
-#: 64-bit words of parity bits for each set.
-SKETCH_WORDS = 16
+#: Whether sets a and b may be linked, by their sizes n and parity bits p.  The longer bits are folded to
+#: the length of the others; if they are over twice as long, the bits tell nothing.
+MAY_LINK = """
+    least(a.n, b.n) * 100 >= greatest(a.n, b.n) * {percent}
+    and coalesce(aggregate(
+        zip_with(
+            if(size(a.p) > size(b.p), {folded_a}, a.p),
+            if(size(b.p) > size(a.p), {folded_b}, b.p),
+            (u, v) -> bit_count(u ^ v)
+        ), 0, (total, bits) -> total + bits
+    ) * (100 + {percent}) <= (a.n + b.n) * (100 - {percent}), true)
+"""
+FOLDED = "zip_with(slice({0}, 1, size({0}) div 2), slice({0}, size({0}) div 2 + 1, size({0}) div 2), (u, v) -> u ^ v)"
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -53,12 +64,13 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
-    """`SKETCH_WORDS` words of bits, one for each bucket of shingles: whether it holds an odd number.
+    """A bit for each bucket of shingles: whether it holds an odd number.  There are one to two bits a shingle.
 
     Two sets differ in at least as many shingles as their parities differ in bits, so the bits
     rule out most sets that are similar but not enough, without comparing the sets.
     """
-    buckets = np.bincount((shingles & np.uint64(64 * SKETCH_WORDS - 1)).astype(np.int64), minlength=64 * SKETCH_WORDS)
+    n_bits = max(64, 1 << len(shingles).bit_length())
+    buckets = np.bincount((shingles & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
     return np.packbits(buckets & 1).view(np.int64)
 
 
@@ -181,24 +193,22 @@ def linked_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     """
     send_package(docs.sparkSession)
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    words = [f"p{i}" for i in range(SKETCH_WORDS)]
     measured = stored(
         _with_sets(
             docs,
             width,
-            lambda doc_id, s, _: (doc_id, len(s), set_id(s), *parities(s).tolist()),
-            "doc_id long, n_shingles long, set long, " + ", ".join(f"{w} long" for w in words),
+            lambda doc_id, s, _: (doc_id, len(s), set_id(s), parities(s)),
+            "doc_id long, n_shingles long, set long, p array<long>",
         ),
         "shingle-counts",
     )
     sets = stored(
         measured.where("set is not null")
         .groupBy("set")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), *[F.first(w).alias(w) for w in words]),
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("p").alias("p")),
         "shingle-sketches",
     )
-    differing = " + ".join(f"bit_count(a.{w} ^ b.{w})" for w in words)
-    may_link = f"({differing}) * {100 + percent} <= (a.n + b.n) * {100 - percent}"
+    may_link = MAY_LINK.format(percent=percent, folded_a=FOLDED.format("a.p"), folded_b=FOLDED.format("b.p"))
     floor = F.floor(F.log(F.col("n").cast("double")) * 4)
     sizes = sets.groupBy(floor).agg(F.count("*").alias("sets"), F.min("n").alias("low"), F.max("n").alias("top")).collect()
     n_sets: dict[int, int] = {}
