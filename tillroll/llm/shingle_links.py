@@ -64,12 +64,13 @@ def shingle_set(text: bytes | None, width: int) -> np.ndarray:
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
-    """A bit for each bucket of shingles: whether it holds an odd number.  There are one to two bits a shingle.
+    """A bit for each bucket of shingles: whether it holds an odd number.  There are one to two
+    bits a shingle, and at least 1024.
 
     Two sets differ in at least as many shingles as their parities differ in bits, so the bits
     rule out most sets that are similar but not enough, without comparing the sets.
     """
-    n_bits = max(64, 1 << len(shingles).bit_length())
+    n_bits = max(1024, 1 << len(shingles).bit_length())
     buckets = np.bincount((shingles & np.uint64(n_bits - 1)).astype(np.int64), minlength=n_bits)
     return np.packbits(buckets & 1).view(np.int64)
 
