@@ -7,9 +7,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tillroll.operators import model
+from tillroll.operators.quality import ContractFailure
 from tillroll.plans.entrypoints import Layers
 
 
@@ -143,3 +146,13 @@ def test_random_split_job_sizes(spark, sf_mid):
     assert split.select("sale_date").distinct().count() == 1
     again = model.random_split(split.drop("side").repartition(5)).select(*split.columns)
     assert split.exceptAll(again).isEmpty()
+
+
+def test_a_fit_that_stops_early_is_an_error(spark):
+    rows = [(float(i), float(i * i % 7), float(3 * i + i * i % 5)) for i in range(40)]
+    data = spark.createDataFrame(rows, "a double, b double, label double")
+    data = VectorAssembler(inputCols=["a", "b"], outputCol="x").transform(data)
+    fit = lambda most: LinearRegression(featuresCol="x", solver="l-bfgs", maxIter=most, tol=1e-12).fit(data)
+    model.require_converged(fit(500), 500)
+    with pytest.raises(ContractFailure):
+        model.require_converged(fit(1), 1)

@@ -46,14 +46,18 @@ def approx_product_reach(staging: DataFrame) -> DataFrame:
 
 def approx_profile(features: DataFrame) -> DataFrame:
     """Feature-table profile: exact rows and date range; distinct dates, products and countries
-    counted over hashes."""
+    from sketches with a standard error of 1%.
+
+    There is one group, so three sketches of fixed size replace the copies of all rows that
+    several exact distinct counts would need.
+    """
     return features.agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("sale_date").alias("date_range_start"),
         F.max("sale_date").alias("date_range_end"),
-        F.count_distinct(value_hash("sale_date")).alias("distinct_dates"),
-        F.count_distinct(value_hash("stock_code")).alias("products"),
-        F.count_distinct(value_hash("country")).alias("countries"),
+        F.approx_count_distinct("sale_date", 0.01).alias("distinct_dates"),
+        F.approx_count_distinct("stock_code", 0.01).alias("products"),
+        F.approx_count_distinct("country", 0.01).alias("countries"),
     )
 
 

@@ -26,6 +26,8 @@ from tillroll.sources import landing
 from tillroll.sources.tables import read_invoice_lines, read_table, table_path
 
 QUARANTINE_TABLE = "raw.quarantine"
+#: Most iterations of the iterative fit.
+MAX_ITERATIONS = 10_000
 
 
 class Layers:
@@ -329,11 +331,15 @@ def predict_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_linear_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline fitted by L-BFGS iterations instead of the normal equations; test rows scored."""
+    """The baseline fitted by L-BFGS iterations instead of the normal equations; test rows scored.
+
+    Raises an error if the fit has not converged within `MAX_ITERATIONS`.
+    """
     feats = _stored_features(spark, data_dir)
     labelled, _, _, _ = model.split_features(feats)
     train = labelled.where(F.col("side") == "train")
-    fitted = model.fit_linear(train, model.BASELINE_FEATURES, solver="l-bfgs", max_iter=10000, tol=1e-12)
+    fitted = model.fit_linear(train, model.BASELINE_FEATURES, solver="l-bfgs", max_iter=MAX_ITERATIONS, tol=1e-12)
+    model.require_converged(fitted, MAX_ITERATIONS)
     test = labelled.where(F.col("side") == "test")
     return model.predict(fitted, test, model.BASELINE_FEATURES).select(
         "stock_code", "sale_date", "country", F.col("label").cast("int").alias("actual"), "prediction"

@@ -180,7 +180,7 @@ def first_workbook_member(archive: bytes) -> tuple[str, bytes]:
     """The first member of a ZIP archive whose name ends in '.xlsx'."""
     with zipfile.ZipFile(io.BytesIO(bytes(archive))) as z:
         for info in z.infolist():
-            if info.filename.lower().endswith(".xlsx") and not info.is_dir():
+            if info.filename.endswith(".xlsx") and not info.is_dir():
                 return posixpath.basename(info.filename), z.read(info)
     raise NoWorkbookMember("archive has no .xlsx member")
 
