@@ -121,16 +121,16 @@ class LineRuns:
 def drop_repeated_lines(
     docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4, fanout: int = 3
 ) -> DataFrame:
-    """The documents with repeated lines taken out of `text`, and n_lines and n_dropped.
+    """The documents with repeated lines taken out of `text`, and n_lines, n_dropped and n_last.
 
     A line of at least `min_chars` code points that occurs in `min_docs` or more documents stays in
-    the document with the largest `doc_id` only.  Documents enter the index in `batches` by
+    the document with the largest `doc_id` only, where `n_last` counts it.  Documents enter the index in `batches` by
     ascending `doc_id`, the order in which they arrive.
 
     A null or empty text is one empty line; its text stays as it is.  All lines of a document may
     go, which leaves an empty text.  Rows that share a `doc_id` count apart for `min_docs` and lose
-    the same lines; rows without `doc_id` keep all lines.  Columns named n_lines or n_dropped are
-    replaced.
+    the same lines; rows without `doc_id` keep all lines.  Columns named n_lines, n_dropped or
+    n_last are replaced.
     """
     spark = docs.sparkSession
     known = docs.where(F.col("doc_id").isNotNull())
@@ -145,26 +145,28 @@ def drop_repeated_lines(
         runs.add(lines.where(after & until))
 
     repeated = runs.totals().where(F.col("n_docs") >= min_docs).select(*KEY, "last_doc")
+    stays = F.col("doc_id") == F.col("last_doc")
     drops = (
         lines.join(repeated, KEY)
-        .where("doc_id < last_doc")
         .groupBy("doc_id")
-        .agg(F.collect_set("line").alias("_drops"))
+        .agg(F.collect_set(F.when(~stays, F.col("line"))).alias("_drops"), F.count_if(stays).alias("_last"))
         .withColumnRenamed("doc_id", "_doc_id")
     )
-    kept = without(docs, "n_lines", "n_dropped")
+    kept = without(docs, "n_lines", "n_dropped", "n_last")
     joined = kept.join(drops.hint("shuffle_hash"), kept["doc_id"] == drops["_doc_id"], "left")
     text = F.coalesce("text", F.lit(""))
     split = F.split(text, "\n", -1)
     numbers = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_drops")
     rest = F.array_join(F.transform(numbers, lambda i: split[i]), "\n")
     n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
+    n_dropped = F.coalesce(F.size("_drops"), F.lit(0)).cast("long")
     columns = [
-        F.when(F.col("_drops").isNull(), F.col("text")).otherwise(rest).alias("text") if c.lower() == "text" else F.col(f"`{c}`")
+        F.when(n_dropped == 0, F.col("text")).otherwise(rest).alias("text") if c.lower() == "text" else F.col(f"`{c}`")
         for c in kept.columns
     ]
     return joined.select(
         *columns,
         n_lines.cast("long").alias("n_lines"),
-        F.coalesce(F.size("_drops"), F.lit(0)).cast("long").alias("n_dropped"),
+        n_dropped.alias("n_dropped"),
+        F.coalesce("_last", F.lit(0)).alias("n_last"),
     )
