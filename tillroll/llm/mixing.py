@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import heapq
 import json
+import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.shared import without
@@ -69,23 +70,27 @@ def schedule(shares: list[int], n_blocks: list[int]) -> tuple[list[int], list[di
 def mix_sources(docs: DataFrame, shares: dict[str | None, int] | None = None, block_chars: int = 16_384) -> DataFrame:
     """The documents with block and slot; sorted by slot they are the mixture.
 
-    A source's documents fall into blocks of about `block_chars` characters by a hash of their
-    `doc_id`.  Time runs in periods, in which each source has as many slots as `shares` gives it
-    (by default `tempered_shares` of the sources' sizes).  `deal_period` orders the slots.  A source
-    that is used up leaves its slots to the others.  Every document appears once, and at any time
-    a source is less than one block away from its weight among the sources that remain.
+    A source's documents are lined up by a hash and cut into blocks of `block_chars` characters.  A
+    document belongs to the block that holds its middle.  If it is longer than a block, it fills the
+    source's slots around its own, which stay empty.  Time runs in periods, in which each source has as many slots as
+    `shares` gives it (by default `tempered_shares` of the sources' sizes).  `deal_period` orders
+    the slots.  A source that is used up leaves its slots to the others.  Every document appears
+    once.  At any time a source's slots are less than one block away from its weight among the
+    sources that remain, and its characters differ from its slots by half a document at most.
 
     Only the sources' sizes and the schedule of a few periods pass through the driver.  They are
-    bounded by the number of sources (at most `MAX_SOURCES`) and of shares.  Documents are not shuffled.
+    bounded by the number of sources (at most `MAX_SOURCES`) and of shares.  Characters
+    are summed for buckets of the hash and then inside each bucket.  A source has about as many
+    buckets as a bucket has documents, so a large source is spread over many tasks.
 
     Null is a source like any other and sources that `shares` lacks get 1.  A null text has no
-    characters.  Repeated rows fall into the same block.  An empty table gives an empty result.
+    characters.  Repeated rows follow one another.  An empty table gives an empty result.
     Columns named block or slot are replaced.
     """
     spark = docs.sparkSession
     docs = without(docs, "block", "slot")
     length = F.coalesce(F.length("text"), F.lit(0)).cast("long")
-    sizes = docs.groupBy("source").agg(F.sum(length).alias("chars")).limit(MAX_SOURCES + 1).collect()
+    sizes = docs.groupBy("source").agg(F.sum(length).alias("chars"), F.count("*").alias("docs")).limit(MAX_SOURCES + 1).collect()
     if len(sizes) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources")
     sizes.sort(key=lambda r: (r["source"] is not None, r["source"] or ""))
@@ -102,29 +107,46 @@ def mix_sources(docs: DataFrame, shares: dict[str | None, int] | None = None, bl
 
     sources = table(
         [
-            {"_source": r["source"], "_no": no, "_share": parts[no], "_blocks": n_blocks[no]}
+            {
+                "_source": r["source"],
+                "_no": no,
+                "_share": parts[no],
+                "_blocks": n_blocks[no],
+                "_buckets": math.isqrt(r["docs"]) + 1,
+            }
             for no, r in enumerate(sizes)
         ],
-        "_source:string,_no:int,_share:int,_blocks:long",
+        "_source:string,_no:int,_share:int,_blocks:long,_buckets:long",
     )
     slots = table(slots, "phase:int,no:int,turn:int,at:long,first:long,slots:long")
-    # From 0 to under 1 by the hash's upper 32 bits, then to a block of the source.
-    part = F.shiftrightunsigned(F.xxhash64(F.col("doc_id")), 32) / F.lit(2.0**32)
-    block = F.floor(part * F.col("_blocks")).cast("long")
-    period = F.floor(F.col("block") / F.col("_share")).cast("long")
+    slots = slots.select(*[F.col(c).alias(f"_{c}") for c in slots.columns])
+    # From 0 to under 1 by the hash's upper 32 bits, then to a bucket of the source.
+    part = F.shiftrightunsigned("_key", 32) / F.lit(2.0**32)
+    lined_up = (
+        docs.join(F.broadcast(sources), docs["source"].eqNullSafe(sources["_source"]))
+        .withColumn("_chars", length)
+        .withColumn("_key", F.xxhash64("doc_id", "text"))
+        .withColumn("_bucket", F.floor(part * F.col("_buckets")))
+    )
+    sums = lined_up.groupBy("_no", "_bucket").agg(F.sum("_chars").alias("_sum"))
+    before = F.sum("_sum").over(Window.partitionBy("_no").orderBy("_bucket")) - F.col("_sum")
+    sums = sums.select("_no", "_bucket", before.alias("_before"))
+    inside = Window.partitionBy("_no", "_bucket").orderBy("_key").rowsBetween(Window.unboundedPreceding, 0)
+    middle = F.col("_before") + F.sum("_chars").over(inside) - F.col("_chars") / 2
+    # An empty text may lie at the source's very end.
+    block = F.least(F.floor(middle / block_chars), F.col("_blocks") - 1)
     started = F.array(*[F.lit(f).cast("long") for f in firsts])
     phase = F.size(F.filter(started, lambda first: first <= F.col("_period"))) - 1
     placed = (
-        docs.join(F.broadcast(sources), docs["source"].eqNullSafe(sources["_source"]))
+        lined_up.join(sums, ["_no", "_bucket"])
         .withColumn("block", block)
-        .withColumn("_period", period)
+        .withColumn("_period", F.floor(F.col("block") / F.col("_share")))
         .withColumn("_phase", phase)
         .withColumn("_turn", (F.col("block") % F.col("_share")).cast("int"))
     )
-    here = (F.col("_phase") == slots["phase"]) & (F.col("_no") == slots["no"]) & (F.col("_turn") == slots["turn"])
-    slot = slots["at"] + (F.col("_period") - slots["first"]) * slots["slots"]
-    return placed.join(F.broadcast(slots), here).select(
-        *[docs[f"`{c}`"] for c in docs.columns], "block", slot.alias("slot")
+    slot = F.col("_at") + (F.col("_period") - F.col("_first")) * F.col("_slots")
+    return placed.join(F.broadcast(slots), ["_phase", "_no", "_turn"]).select(
+        *[F.col(f"`{c}`") for c in docs.columns], "block", slot.alias("slot")
     )
 
 
