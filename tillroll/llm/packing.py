@@ -20,6 +20,7 @@ PIECES = (
 )
 
 Piece = tuple[int, int, int]  # document, first id, number of ids
+Part = tuple[int | None, bytes, int, int]  # doc_id, all ids of the document, first id and end of the part
 
 
 def fill_sequences(lengths: list[int], tiers: tuple[int, ...] = TIERS) -> list[tuple[int, list[Piece]]]:
@@ -87,31 +88,43 @@ def pack_documents(
     """Pieces of documents with their place in sequences of at most `tiers[0]` ids.
 
     Each task packs its own documents in windows of about `window_ids` ids, so nothing is
-    shuffled and memory is bounded by the window and the longest text.  A window leaves one
-    sequence partly filled at most.  `sequence_id` and `step_group` are unique over all tasks.
+    shuffled and memory is bounded by the window and the longest text.  What a window leaves in a
+    partly filled sequence goes to the next one, so a task has one such sequence at most.
+    `sequence_id` and `step_group` are unique over all tasks.  Windows follow the order of the
+    rows, and so do the sequences of a window by their first document.
 
     A null or empty text is a document of the end id alone.  Repeated rows are documents of their
     own, a null `doc_id` stays null, and columns other than `doc_id` and `text` are not read.
     """
     send_package(docs.sparkSession)
 
-    def packed(window: list[tuple[int | None, bytes]], base: int) -> tuple[pa.RecordBatch, int]:
-        sequences = fill_sequences([len(ids) // 4 for _, ids in window], tiers)
+    names = [field.split()[0] for field in PIECES.split(", ")]
+    kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
+
+    def packed(window: list[Part], base: int, last: bool) -> tuple[pa.RecordBatch, int, list[Part]]:
+        """The window's pieces, the number of sequences and the parts left for the next window."""
+        sequences = fill_sequences([end - start for _, _, start, end in window], tiers)
+        left = []
+        if not last and sequences[-1][0] > sum(length for _, _, length in sequences[-1][1]):
+            for doc, start, length in sorted(sequences.pop()[1]):
+                doc_id, ids, first, _ = window[doc]
+                left.append((doc_id, ids, first + start, first + start + length))
+        sequences.sort(key=lambda sequence: min(sequence[1]))
         groups = step_groups([tier for tier, _ in sequences], step_tokens)
         rows = []
         for number, ((tier, pieces), group) in enumerate(zip(sequences, groups, strict=True)):
             offset = 0
             for doc, start, length in pieces:
-                doc_id, ids = window[doc]
+                doc_id, ids, first, _ = window[doc]
+                start += first
                 part = ids[4 * start : 4 * (start + length)]
                 rows.append(
                     (doc_id, start, length, part, len(ids) // 4, base + number, offset, tier, base + group)
                 )
                 offset += length
-        names = [field.split()[0] for field in PIECES.split(", ")]
-        kinds = [pa.binary() if n == "ids" else pa.int64() for n in names]
-        columns = [pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)]
-        return pa.RecordBatch.from_arrays(columns, names), len(sequences)
+        columns = list(zip(*rows, strict=True)) or [()] * len(names)
+        arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(arrays, names), len(sequences), left
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = token_bytes(tokenizer), end_id.to_bytes(4, "little")
@@ -119,13 +132,14 @@ def pack_documents(
         window, held = [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                window.append((doc_id, encoder.of(text.as_py()) + end))
-                held += len(window[-1][1]) // 4
+                ids = encoder.of(text.as_py()) + end
+                window.append((doc_id, ids, 0, len(ids) // 4))
+                held += len(ids) // 4
                 if held >= window_ids:
-                    out, used = packed(window, base)
+                    out, used, window = packed(window, base, last=False)
                     yield out
-                    window, held, base = [], 0, base + used
+                    held, base = 0, base + used
         if window:
-            yield packed(window, base)[0]
+            yield packed(window, base, last=True)[0]
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
