@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,12 +12,16 @@ from tillroll.llm.exact_copies import copy_groups, text_digests
 from tillroll.llm.line_runs import drop_repeated_lines
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.packing import pack_documents
+from tillroll.llm.page_text import extract_articles
 from tillroll.llm.personal_data import KINDS, find_personal_data, span_list
 from tillroll.llm.pivot_search import nearest_vectors
+from tillroll.llm.shared import stored
 from tillroll.llm.shingle_links import linked_documents
+from tillroll.llm.target_resampling import importance_ranks
 from tillroll.llm.token_frames import read_token_files, write_token_files
 from tillroll.llm.toxicity import rate_toxicity
 from tillroll.llm.url_terms import SiteRule, judge_urls
+from tillroll.llm.vector_codes import compress_vectors
 from tillroll.plans.scratch import new_warehouse
 
 SITE_RULES = [
@@ -106,3 +111,25 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     read = read_token_files(manifest)
     n_tokens = F.floor(F.octet_length("ids") / 4).cast("long")
     return read.select("doc_id", "start", n_tokens.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A code of 16 bytes for each embedding, its error, and the total error of the same label."""
+    coded, codebooks = compress_vectors(table(spark, data_dir, "embeddings"))
+    listed = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    # The size of a stored table is known, so Spark sends few totals to the vectors and not the reverse.
+    totals = stored(totals, "label-errors")
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(listed).alias("codebooks_sha256")
+    )
+
+
+def target_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the longer documents, drawn by likeness to the benchmark texts."""
+    return importance_ranks(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_articles(table(spark, data_dir, "pages")).select("page_id", "url", "text", "n_chars", "path")
