@@ -156,7 +156,7 @@ class Page:
         """The path of the innermost container that has nearly all text outside links.
 
         Text in `article` and `main` counts three times.  The search ends at an `article`, and where a
-        smaller container would leave the page's `h1` out.
+        smaller container would leave the page's `h1` or a paragraph beside it out.
         """
         score, headed = [0] * len(self.tags), [h and not n for h, n in zip(self.headed, self.noise, strict=True)]
         for element, text, linked in self.blocks:
@@ -170,8 +170,10 @@ class Page:
             headed[parent] = headed[parent] or headed[n]
             if parent not in inner or score[n] >= score[inner[parent]]:
                 inner[parent] = n
+        whole = {self.parents[n] for n, tag in enumerate(self.tags) if tag == "p" and score[n] > 0}
+        whole = {n for n in whole if self.tags[n] not in ("", "html", "body")}
         at = best = 0
-        while at in inner and self.tags[at] != "article":
+        while at in inner and at not in whole and self.tags[at] != "article":
             child = inner[at]
             if score[child] < max(1, share * score[0]) or headed[child] != headed[at]:
                 break
