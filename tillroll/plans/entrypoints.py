@@ -14,18 +14,21 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import approx, model, quality, registry, reports
+from tillroll.functions.schema import enforce
+from tillroll.operators import approx, baskets, model, planning, prior_features, quality, registry, reports, restatement
 from tillroll.operators.features import product_daily_features
 from tillroll.operators.marts import daily_fact, product_dim
 from tillroll.operators.staging import stage_lines
 from tillroll.plans import build, ingest
-from tillroll.plans.scratch import ensure_checkpoint_dir, new_warehouse
+from tillroll.plans.scratch import ensure_checkpoint_dir, new_warehouse, stored
 from tillroll.plans.store import LayerStore
 from tillroll.schemas import DIM_TABLE, FACT_TABLE, FEATURES_TABLE, LINE_COLUMNS, RAW_TABLE, STAGING_TABLE
 from tillroll.sources import landing
 from tillroll.sources.tables import read_invoice_lines, read_table, table_path
 
 QUARANTINE_TABLE = "raw.quarantine"
+FORECAST_TABLE = "forecasts.next_week"
+POINT_IN_TIME_TABLE = "features.point_in_time"
 #: Most iterations of the iterative fit.
 MAX_ITERATIONS = 10_000
 
@@ -189,6 +192,58 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.source_row_counts(read_invoice_lines(spark, data_dir))
 
 
+def restatement_report(spark: SparkSession, data_dir: str,
+                       published_at: dt.datetime = dt.datetime(2025, 11, 1)) -> DataFrame:
+    """Daily figures that changed after `published_at` through lines loaded later."""
+    return restatement.restatement_report(read_invoice_lines(spark, data_dir), published_at)
+
+
+# Baskets and planning -----------------------------------------------------
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_invoices: int = 10) -> DataFrame:
+    """Pairs of products that at least `min_invoices` invoices hold both of, to plan stock and promotions."""
+    held = stored(baskets.invoice_products(Layers(spark, data_dir).staging), "invoice_products")
+    return baskets.products_bought_together(held, min_invoices)
+
+
+def returns_by_original_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returned units by the day the goods were sold, so that demand can be corrected on that day."""
+    return baskets.returns_by_original_sale(Layers(spark, data_dir).staging)
+
+
+def reorder_points(spark: SparkSession, data_dir: str, lead_days: int = 7, z: float = 1.65) -> DataFrame:
+    """The stock level at which to reorder each product, from its demand history."""
+    return planning.reorder_points(Layers(spark, data_dir).fact, lead_days, z)
+
+
+def inventory_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products in classes A, B and C by their part in total revenue."""
+    return planning.inventory_classes(Layers(spark, data_dir).fact)
+
+
+def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units of every product and country in the seven days after the data ends; returns the stored forecast."""
+    store = _store(spark, "forecast_next_week")
+    fact = stored(Layers(spark, data_dir).fact, "forecast_fact")
+    store.write(planning.forecast_next_week(fact), FORECAST_TABLE)
+    return store.read(FORECAST_TABLE)
+
+
+def build_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of each day from earlier days only, stored as a full refresh; returns the stored table."""
+    store = _store(spark, "build_point_in_time_features")
+    features = prior_features.point_in_time_features(Layers(spark, data_dir).fact)
+    checked = enforce(features, prior_features.POINT_IN_TIME_SCHEMA, POINT_IN_TIME_TABLE)
+    build.write_monthly(store, checked, POINT_IN_TIME_TABLE)
+    return store.read(POINT_IN_TIME_TABLE)
+
+
+def backtest_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The demand model tested month by month, each time trained on earlier days only."""
+    return prior_features.backtest_by_month(build_point_in_time_features(spark, data_dir))
+
+
 # Approximate variants -----------------------------------------------------
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -38,3 +38,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def new_warehouse(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared folder for one run's tables."""
     return f"{shared_dir(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """The frame written as Parquet to the shared folder and read again.
+
+    For a frame that several later steps read: they load only the columns they need, and what lies
+    above is neither computed twice nor lost with an executor.
+    """
+    path = f"{new_warehouse(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
