@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
-from tests.rows import raw_df, raw_line
+from tests.rows import LOADED, raw_df, raw_line
 from tillroll.operators.quality import ContractFailure
-from tillroll.plans.build import build_all, build_daily_fact, build_staging, gated_build, run_gated_build
+from tillroll.plans.build import build_all, build_daily_fact, build_staging, gated_build, run_gated_build, write_dimension
+from tillroll.plans.incremental import initial_build, merge_batch
 from tillroll.plans.scratch import new_warehouse
 from tillroll.plans.store import LayerStore
-from tillroll.schemas import FEATURES_TABLE, STAGING_TABLE
+from tillroll.schemas import DIM_TABLE, FEATURES_TABLE, STAGING_TABLE
 
 
 def counts(df):
@@ -49,3 +52,21 @@ def test_rerun_gives_same_counts(spark, sf_small):
     first = counts(build_all(store, raw))
     assert counts(build_all(store, raw)) == first
     assert first["staging.dropped"] == first["raw.online_retail"] - first["staging.stg_online_retail"]
+
+
+def test_repeated_product_keeps_the_old_dimension(spark):
+    store = LayerStore(spark, new_warehouse(spark, "test-key"))
+    build_all(store, raw_df(spark, [raw_line()]))
+    old = store.read(DIM_TABLE)
+    with pytest.raises(ContractFailure, match="85123A"):
+        write_dimension(store, old.union(old))
+    assert store.read(DIM_TABLE).count() == 1
+
+
+def test_merge_after_a_rebuild_stages_no_line_twice(spark):
+    store = LayerStore(spark, new_warehouse(spark, "test-merge"))
+    first, second = raw_line(invoice="1"), raw_line(invoice="2", loaded_at=LOADED + dt.timedelta(days=1))
+    initial_build(store, raw_df(spark, [first]))
+    build_all(store, raw_df(spark, [first, second]))
+    merge_batch(store, raw_df(spark, [(*second[:-1], LOADED + dt.timedelta(days=2))]))
+    assert store.read(STAGING_TABLE).count() == 2

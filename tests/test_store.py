@@ -37,13 +37,18 @@ def test_uncommitted_part_is_invisible_and_missing_table_raises(spark):
     assert not store.exists("b.t")
 
 
-def test_commit_together_and_recover(spark):
+def test_tables_switch_together_or_not_at_all(spark):
     store = LayerStore(spark, new_warehouse(spark, "test-store3"))
-    p1 = store.write_part(spark.range(1), "c.x")
-    p2 = store.write_part(spark.range(2), "c.y")
-    store.commit_together({"c.x": [p1], "c.y": [p2]})
-    assert values(store.read("c.x")) == [0] and values(store.read("c.y")) == [0, 1]
-    assert store.recover() == 0
+    reader = LayerStore(spark, store.root)
+    with store.together():
+        store.write(spark.range(1), "c.x")
+        store.write(spark.range(2), "c.y")
+        assert values(store.read("c.x")) == [0] and not reader.exists("c.x")
+    assert values(reader.read("c.x")) == [0] and values(reader.read("c.y")) == [0, 1]
+    with pytest.raises(KeyError), store.together():
+        store.append(spark.range(5), "c.x")
+        raise KeyError
+    assert values(store.read("c.x")) == [0]
 
 
 def test_adopt_external_table(spark, sf_small):

@@ -1,7 +1,8 @@
 """Layer builds: each layer is computed from the stored layer below it and replaced atomically.
 
 Every build is a full refresh, so rerunning any step, or the whole chain after
-a stop at any point, ends with the same stored tables.
+a stop at any point, ends with the same stored tables.  `build_all` switches all
+layers at once, together with what later merges need to know.
 """
 
 from __future__ import annotations
@@ -15,8 +16,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.schema import DIM_SCHEMA, FACT_SCHEMA, FEATURES_SCHEMA, enforce
 from tillroll.operators.features import product_daily_features
 from tillroll.operators.marts import daily_fact, product_dim
-from tillroll.operators.quality import ContractFailure, require_all_passed, run_contracts
+from tillroll.operators.quality import ContractFailure, duplicate_keys, require_all_passed, run_contracts
 from tillroll.operators.staging import stage_lines
+from tillroll.plans.merge_state import LINE_KEYS_TABLE, write_merge_state
 from tillroll.plans.store import LayerStore
 from tillroll.schemas import DIM_TABLE, FACT_TABLE, FEATURES_TABLE, RAW_TABLE, STAGING_TABLE
 
@@ -28,9 +30,23 @@ def sale_month(df: DataFrame):
     return F.date_format(F.trunc(F.col("sale_date"), "month"), "yyyy-MM")
 
 
-def write_monthly(store: LayerStore, df: DataFrame, table: str) -> str:
+def require_unique(df: DataFrame, keys: list[str], table: str) -> None:
+    """Fail if two rows have the same key."""
+    repeated = duplicate_keys(df, keys).select(*keys).take(3)
+    if repeated:
+        raise ContractFailure(f"{table} would have repeated keys, such as {', '.join(str(tuple(r)) for r in repeated)}")
+
+
+def write_monthly(store: LayerStore, df: DataFrame, table: str) -> None:
     """Replace a table keyed by sale_date with one folder per month."""
-    return store.commit_version(table, store.write_by_key(df, table, sale_month(df)))
+    store.publish({table: store.write_by_key(df, table, sale_month(df))})
+
+
+def write_dimension(store: LayerStore, dim: DataFrame) -> None:
+    """Replace the product dimension; one with a repeated `stock_code` is refused and the old one stays."""
+    part = store.write_part(enforce(dim, DIM_SCHEMA, DIM_TABLE), DIM_TABLE)
+    require_unique(store.spark.read.parquet(part), ["stock_code"], DIM_TABLE)
+    store.publish({DIM_TABLE: [part]})
 
 
 def _count(store: LayerStore, table: str) -> int:
@@ -44,8 +60,13 @@ def _require_rows(df: DataFrame, what: str) -> None:
 
 def build_staging(store: LayerStore, raw: DataFrame, staged_at: dt.datetime | None = None) -> dict:
     """Stage the raw lines and replace the staging table; an unparseable customer id fails the job
-    before anything is committed.  Reports raw, staging and dropped row counts."""
-    store.write(stage_lines(raw, staged_at), STAGING_TABLE)
+    before anything is committed.  Reports raw, staging and dropped row counts.
+
+    If the store's layers take merges, what these know of the staged lines is replaced too."""
+    with store.together():
+        store.write(stage_lines(raw, staged_at), STAGING_TABLE)
+        if store.exists(LINE_KEYS_TABLE):
+            write_merge_state(store, raw)
     raw_rows = raw.count()
     staged = _count(store, STAGING_TABLE)
     return {"raw": raw_rows, "staging": staged, "dropped": raw_rows - staged}
@@ -63,7 +84,7 @@ def build_product_dim(store: LayerStore) -> int:
     """Rebuild the product dimension from stored staging; refuses an empty staging table."""
     staging = store.read(STAGING_TABLE)
     _require_rows(staging, STAGING_TABLE)
-    store.write(enforce(product_dim(staging), DIM_SCHEMA, DIM_TABLE), DIM_TABLE)
+    write_dimension(store, product_dim(staging))
     return _count(store, DIM_TABLE)
 
 
@@ -84,18 +105,19 @@ def layer_counts(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 def build_all(store: LayerStore, raw: DataFrame, staged_at: dt.datetime | None = None) -> DataFrame:
     """Rebuild staging, fact, dimension and features in dependency order; six row counts.
 
-    Each table is replaced atomically, so a stop at any point leaves every table
-    either old or new, and rerunning from the raw table finishes the job.
+    All tables are replaced in one switch at the end, so a stop at any point leaves
+    the old ones, and rerunning from the raw table finishes the job.
     """
-    s = build_staging(store, raw, staged_at)
-    counts = {
-        RAW_TABLE: s["raw"],
-        STAGING_TABLE: s["staging"],
-        FACT_TABLE: build_daily_fact(store),
-        DIM_TABLE: build_product_dim(store),
-        FEATURES_TABLE: build_features(store),
-        "staging.dropped": s["dropped"],
-    }
+    with store.together():
+        s = build_staging(store, raw, staged_at)
+        counts = {
+            RAW_TABLE: s["raw"],
+            STAGING_TABLE: s["staging"],
+            FACT_TABLE: build_daily_fact(store),
+            DIM_TABLE: build_product_dim(store),
+            FEATURES_TABLE: build_features(store),
+            "staging.dropped": s["dropped"],
+        }
     return layer_counts(store.spark, counts)
 
 

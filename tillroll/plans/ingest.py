@@ -56,8 +56,6 @@ def load_rows(store: LayerStore, rows: DataFrame, mode: str = "safe") -> DataFra
     if mode == "safe" and store.exists(RAW_TABLE) and not store.read(RAW_TABLE).isEmpty():
         raise RawTableNotEmpty(f"{RAW_TABLE} already has rows; use append or replace")
     part = store.write_part(rows, RAW_TABLE)
-    if mode == "append":
-        store.commit_version(RAW_TABLE, (store.parts(RAW_TABLE) or []) + [part])
-    else:
-        store.commit_version(RAW_TABLE, [part])
+    kept = store.parts(RAW_TABLE) if mode == "append" else None
+    store.publish({RAW_TABLE: [*(kept or []), part]})
     return store.spark.read.parquet(part)

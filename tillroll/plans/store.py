@@ -1,100 +1,87 @@
-"""A folder of versioned layer tables with atomic replacement and cheap appends.
-
-Each table lives in `<root>/<layer>/<table>/`.  Data is written into part
-folders (`parts/p-000001`, ...) and a table version (`versions/v-000001`) is a
-small manifest listing the parts it consists of.  A version is visible only
-once its `_COMMITTED` marker exists, which the writer creates after Spark has
-committed every file of the new part.  Readers take the newest committed
-version, so they see either the complete old contents or the complete new
-contents; a stopped or failed write leaves nothing visible, and a rerun simply
-commits the next version.
-
-Replacing a table commits a version with one new part.  Appending commits a
-version with the old parts plus the new one, so nothing is copied.  A version
-may also list parts outside the store (an existing Parquet table), which lets
-a store adopt a table without copying it.
-
-Folder listing and the manifest go through Hadoop's FileSystem API, so the
-same code works on HDFS, object stores and local disks.  Older parts and
-versions are kept; retention is left to the operator of the warehouse.
-"""
-
-from __future__ import annotations
-
-import re
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, SparkSession
+"""A folder of Parquet tables that change together.
 
-MARKER = "_COMMITTED"
-MANIFEST = "_PARTS"
-_NUMBERED = re.compile(r"^[vp]-(\d{6,})$")
+Data is written into new folders (`<root>/<layer>/<table>/<unique name>`) by Spark's own writers.  One
+small file under `<root>/_state` says which folders each table consists of.  A change writes the next
+numbered file, so readers see all tables as they were before or as they are after it.  A stopped or
+failed write leaves nothing visible, and a rerun starts from the tables as they were.
 
+A table may also list Parquet files outside the store, which takes over an existing table without
+copying it.  One job writes to a store at a time; any number may read it.  Folders that are no longer
+listed stay on disk, as a reader may still use them; how long is up to the warehouse's operator.
+"""
 
-class _Fs:
-    def __init__(self, spark: SparkSession, path: str):
-        self.jvm = spark.sparkContext._jvm
-        self.path = self.jvm.org.apache.hadoop.fs.Path(path)
-        self.fs = self.path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    def child(self, name: str):
-        return self.jvm.org.apache.hadoop.fs.Path(self.path, name)
-
-    def numbered(self) -> list[tuple[int, str]]:
-        if not self.fs.exists(self.path):
-            return []
-        out = []
-        for status in self.fs.listStatus(self.path):
-            m = _NUMBERED.match(status.getPath().getName())
-            if status.isDirectory() and m:
-                out.append((int(m.group(1)), status.getPath().toString()))
-        return sorted(out)
-
-    def write_text(self, name: str, text: str) -> None:
-        stream = self.fs.create(self.child(name), False)
-        stream.write(bytearray(text.encode("utf-8")))
-        stream.close()
-
-    def read_text(self, name: str) -> str:
-        stream = self.fs.open(self.child(name))
-        reader = self.jvm.java.io.BufferedReader(self.jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        reader.close()
-        return "\n".join(lines)
+from __future__ import annotations
 
-    def exists(self, name: str) -> bool:
-        return self.fs.exists(self.child(name))
+import json
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-    def mkdirs(self) -> None:
-        self.fs.mkdirs(self.path)
+from pyspark.sql import Column, DataFrame, SparkSession
 
 
-@dataclass
 class LayerStore:
-    """Versioned Parquet tables under one root folder."""
-
-    spark: SparkSession
-    root: str
+    """Parquet tables under one root folder."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root.rstrip("/")
+        self._pending: dict[str, list[str]] | None = None
+
+    def _hadoop(self, path: str):
+        """The path and its file system, local or shared."""
+        target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        return target, target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
+
+    def _folder(self, table: str) -> str:
+        return f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex[:12]}"
+
+    def _state(self) -> tuple[int, dict[str, list[str]]]:
+        """Number and contents of the newest state file."""
+        folder, fs = self._hadoop(f"{self.root}/_state")
+        names = [s.getPath().getName() for s in fs.listStatus(folder)] if fs.exists(folder) else []
+        newest = max((int(n.removesuffix(".json")) for n in names if n.endswith(".json")), default=0)
+        if not newest:
+            return 0, {}
+        stream = fs.open(self._hadoop(f"{self.root}/_state/{newest:08d}.json")[0])
+        try:
+            return newest, json.loads(self.spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def publish(self, changes: dict[str, list[str]]) -> None:
+        """Make each table consist of the given folders, all in one switch."""
+        if self._pending is not None:
+            self._pending |= changes
+            return
+        number, tables = self._state()
+        draft, fs = self._hadoop(f"{self.root}/_state/{uuid.uuid4().hex}.draft")
+        stream = fs.create(draft, False)
+        stream.write(bytearray(json.dumps(tables | changes).encode()))
+        stream.close()
+        if not fs.rename(draft, self._hadoop(f"{self.root}/_state/{number + 1:08d}.json")[0]):
+            raise RuntimeError(f"another job has changed the tables under {self.root} meanwhile")
 
-    def table_dir(self, table: str) -> str:
-        return f"{self.root.rstrip('/')}/{table.replace('.', '/')}"
+    @contextmanager
+    def together(self) -> Iterator[None]:
+        """Publish all that is written inside the block in one switch at its end, or nothing if it fails.
 
-    def _next(self, folder: str, prefix: str) -> str:
-        items = _Fs(self.spark, folder).numbered()
-        number = (items[-1][0] + 1) if items else 1
-        return f"{folder}/{prefix}-{number:06d}"
+        Inside the block, reads already see what it has written.
+        """
+        if self._pending is not None:
+            yield
+            return
+        self._pending = {}
+        try:
+            yield
+            changes = self._pending
+        finally:
+            self._pending = None
+        if changes:
+            self.publish(changes)
 
     def parts(self, table: str) -> list[str] | None:
-        """Part folders of the newest committed version, or None if the table has none."""
-        for _, path in reversed(_Fs(self.spark, f"{self.table_dir(table)}/versions").numbered()):
-            fs = _Fs(self.spark, path)
-            if fs.exists(MARKER):
-                return [p for p in fs.read_text(MANIFEST).splitlines() if p]
-        return None
+        """The folders that the table consists of, or None if there is no such table."""
+        return (self._pending or {}).get(table) or self._state()[1].get(table)
 
     def exists(self, table: str) -> bool:
         return self.parts(table) is not None
@@ -102,111 +89,45 @@ class LayerStore:
     def read(self, table: str) -> DataFrame:
         parts = self.parts(table)
         if parts is None:
-            raise FileNotFoundError(f"no committed version of {table} under {self.root}")
+            raise FileNotFoundError(f"no table {table} under {self.root}")
         return self.spark.read.parquet(*parts)
 
     def write_part(self, df: DataFrame, table: str) -> str:
-        """Write `df` into a new part folder; invisible until a version lists it."""
-        path = self._next(f"{self.table_dir(table)}/parts", "p")
-        df.write.mode("errorifexists").parquet(path)
+        """Write `df` into a new folder; invisible until it is published."""
+        path = self._folder(table)
+        df.write.parquet(path)
         return path
 
-    def commit_version(self, table: str, parts: list[str]) -> str:
-        """Publish a version consisting of `parts`; the marker makes it visible atomically."""
-        path = self._next(f"{self.table_dir(table)}/versions", "v")
-        fs = _Fs(self.spark, path)
-        fs.mkdirs()
-        fs.write_text(MANIFEST, "\n".join(parts) + "\n")
-        fs.write_text(MARKER, "")
-        return path
-
-    def write(self, df: DataFrame, table: str) -> str:
+    def write(self, df: DataFrame, table: str) -> None:
         """Replace the table's contents with `df`."""
-        return self.commit_version(table, [self.write_part(df, table)])
+        self.publish({table: [self.write_part(df, table)]})
 
-    def append(self, df: DataFrame, table: str) -> str:
-        """Add the rows of `df` to the table without rewriting its existing parts."""
+    def append(self, df: DataFrame, table: str) -> None:
+        """Add the rows of `df` to the table, without rewriting those it has."""
         part = self.write_part(df, table)
-        return self.commit_version(table, (self.parts(table) or []) + [part])
+        self.publish({table: [*(self.parts(table) or []), part]})
 
-    def adopt(self, table: str, paths: list[str]) -> str:
+    def adopt(self, table: str, paths: list[str]) -> None:
         """Make existing Parquet folders or files the table's contents, without copying them."""
-        return self.commit_version(table, list(paths))
+        self.publish({table: list(paths)})
 
-    # Several tables switched together ------------------------------------
+    def write_by_key(self, df: DataFrame, table: str, key: Column, key_name: str = "month") -> list[str]:
+        """Write `df` into one new folder per key value; returns those folders.
 
-    def commit_together(self, changes: dict[str, list[str]]) -> None:
-        """Publish new versions of several tables as one unit.
-
-        The version manifests are written first, then an intent record listing
-        them, then each version's marker, then the intent's own marker.  If the
-        writer stops half way, `recover` (run at the start of every merge)
-        finishes the markers, so the tables never stay out of step.
-        """
-        versions = {}
-        for table, parts in changes.items():
-            path = self._next(f"{self.table_dir(table)}/versions", "v")
-            fs = _Fs(self.spark, path)
-            fs.mkdirs()
-            fs.write_text(MANIFEST, "\n".join(parts) + "\n")
-            versions[table] = path
-        intent = self._next(f"{self.root.rstrip('/')}/_intents", "p")
-        fs = _Fs(self.spark, intent)
-        fs.mkdirs()
-        fs.write_text("versions", "\n".join(versions.values()) + "\n")
-        fs.write_text(MARKER, "")
-        self._finish(intent)
-
-    def _finish(self, intent: str) -> None:
-        fs = _Fs(self.spark, intent)
-        for path in fs.read_text("versions").splitlines():
-            if path:
-                version = _Fs(self.spark, path)
-                if not version.exists(MARKER):
-                    version.write_text(MARKER, "")
-        fs.write_text("_DONE", "")
-
-    def recover(self) -> int:
-        """Finish every recorded multi-table switch that a stopped writer left half done."""
-        finished = 0
-        for _, path in _Fs(self.spark, f"{self.root.rstrip('/')}/_intents").numbered():
-            fs = _Fs(self.spark, path)
-            if fs.exists(MARKER) and not fs.exists("_DONE"):
-                self._finish(path)
-                finished += 1
-        return finished
-
-    # Month-partitioned tables -------------------------------------------
-
-    def write_by_key(self, df: DataFrame, table: str, key, key_name: str = "month") -> list[str]:
-        """Write `df` into a new part with one folder per key value; returns those folders.
-
-        A version that lists these folders can later swap single folders, so an
-        upsert rewrites only the key values (months) it touches.  The folders are
-        read directly, so the key is not a column of the table.  An empty frame
-        is written as one plain folder to keep its schema.
+        A table that lists them can later swap single folders, so an upsert rewrites only the key values
+        (months) it touches.  The folders are read directly, so the key is not a column of the table.
+        An empty frame is written as one plain folder to keep its schema.
         """
-        path = self._next(f"{self.table_dir(table)}/parts", "p")
-        # REBALANCE groups rows by key and lets adaptive execution split a large
-        # key into several files and merge small ones, instead of every task
-        # writing one small file per key it happens to hold.
-        keyed = df.withColumn(key_name, key).hint("rebalance", key_name)
-        keyed.write.partitionBy(key_name).parquet(path)
-        fs = _Fs(self.spark, path)
-        leaves = sorted(
-            s.getPath().toString()
-            for s in fs.fs.listStatus(fs.path)
-            if s.isDirectory() and s.getPath().getName().startswith(f"{key_name}=")
-        )
-        if leaves:
-            return leaves
-        empty = f"{path}-empty"
-        df.limit(0).write.parquet(empty)
-        return [empty]
+        path = self._folder(table)
+        # REBALANCE groups rows by key and lets adaptive execution split a large key into several files
+        # and merge small ones, instead of every task writing a small file for each key that it holds.
+        df.withColumn(key_name, key).hint("rebalance", key_name).write.partitionBy(key_name).parquet(path)
+        folder, fs = self._hadoop(path)
+        names = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith(f"{key_name}=")]
+        return sorted(n.toString() for n in names) or [self.write_part(df.limit(0), table)]
 
 
 def key_of(path: str, key_name: str = "month") -> str | None:
     """The key value of a folder written by `write_by_key`, or None for a plain folder."""
     leaf = path.rstrip("/").rsplit("/", 1)[-1]
-    prefix = f"{key_name}="
-    return leaf[len(prefix):] if leaf.startswith(prefix) else None
+    return leaf.removeprefix(f"{key_name}=") if leaf.startswith(f"{key_name}=") else None

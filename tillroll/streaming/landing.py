@@ -46,7 +46,6 @@ def ingest_stream(files: DataFrame, store: LayerStore, checkpoint: str) -> Strea
 
     def ingest(batch: DataFrame, batch_id: int) -> None:
         token = batch_token(batch.sparkSession, checkpoint, batch_id)
-        store.recover()  # a stopped writer may have recorded this batch in some tables only
         if store.exists(BATCHES_TABLE):
             done = {r[0] for r in store.read(BATCHES_TABLE).collect()}
             if token in done:
@@ -60,7 +59,7 @@ def ingest_stream(files: DataFrame, store: LayerStore, checkpoint: str) -> Strea
         finally:
             batch.unpersist()
         token_part = store.write_part(spark.createDataFrame([(token,)], "token string"), BATCHES_TABLE)
-        store.commit_together(
+        store.publish(
             {
                 RAW_TABLE: (store.parts(RAW_TABLE) or []) + [rows_part],
                 REJECTED_TABLE: (store.parts(REJECTED_TABLE) or []) + [rejected_part],
