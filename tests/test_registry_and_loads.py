@@ -8,7 +8,7 @@ import pytest
 
 from tillroll.operators.quality import ContractFailure
 from tillroll.operators.registry import audit_registry, require_registered_features
-from tillroll.plans.ingest import RawTableNotEmpty, load_landing
+from tillroll.plans.ingest import RawTableNotEmpty, load_files
 from tillroll.plans.scratch import new_warehouse
 from tillroll.plans.store import LayerStore
 from tillroll.schemas import RAW_TABLE
@@ -40,26 +40,29 @@ def landing(spark, rows_text, path="/in/a.csv"):
 def test_safe_append_replace(spark):
     store = LayerStore(spark, new_warehouse(spark, "test-loads"))
     good = landing(spark, "1,A,B,1,2025-12-01 10:00:00,1.00,7,UK\n2,A,B,2,2025-12-01 11:00:00,1.00,7,UK\n")
-    report = load_landing(store, good, "safe")
+    report = load_files(store, good, "safe")
     assert store.read(RAW_TABLE).count() == 2
-    assert {(r["source_file"], r["rows"]) for r in report.rows_per_file.collect()} == {("a.csv", 2)}
+    assert {(r["path"], r["status"], r["rows_loaded"]) for r in report.collect()} == {
+        ("/in/a.csv", "loaded", 2),
+        (None, "total", 2),
+    }
     with pytest.raises(RawTableNotEmpty):
-        load_landing(store, good, "safe")
-    load_landing(store, good, "append")
+        load_files(store, good, "safe")
+    load_files(store, good, "append")
     assert store.read(RAW_TABLE).count() == 4
-    load_landing(store, good, "replace")
+    load_files(store, good, "replace")
     assert store.read(RAW_TABLE).count() == 2
     with pytest.raises(ValueError):
-        load_landing(store, good, "upsert")
+        load_files(store, good, "upsert")
 
 
 def test_failed_replace_keeps_old_rows(spark):
     store = LayerStore(spark, new_warehouse(spark, "test-loads2"))
-    load_landing(store, landing(spark, "1,A,B,1,2025-12-01 10:00:00,1.00,7,UK\n"), "safe")
+    load_files(store, landing(spark, "1,A,B,1,2025-12-01 10:00:00,1.00,7,UK\n"), "safe")
     bad_customer = landing(spark, "1,A,B,1,2025-12-01 10:00:00,1.00,7,UK\n", path="/in/b.csv")
     failing = bad_customer.selectExpr("path", "modification_time", "length",
                                       "CAST(raise_error('disk lost') AS BINARY) AS content")
     with pytest.raises(Exception):
-        load_landing(store, failing, "replace")
+        load_files(store, failing, "replace")
     rows = store.read(RAW_TABLE).collect()
     assert len(rows) == 1 and rows[0]["source_file"] == "a.csv"

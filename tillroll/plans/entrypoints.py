@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.schema import enforce
+from tillroll.functions.text import customer_id_text, is_plain_integer
 from tillroll.operators import approx, baskets, model, planning, prior_features, quality, registry, reports, restatement
 from tillroll.operators.features import product_daily_features
 from tillroll.operators.marts import daily_fact, product_dim
 from tillroll.operators.staging import stage_lines
-from tillroll.plans import build, ingest
+from tillroll.plans import build, ingest, refresh, removal
 from tillroll.plans.scratch import ensure_checkpoint_dir, new_warehouse, stored
 from tillroll.plans.store import LayerStore
 from tillroll.schemas import DIM_TABLE, FACT_TABLE, FEATURES_TABLE, LINE_COLUMNS, RAW_TABLE, STAGING_TABLE
@@ -422,9 +423,9 @@ def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_landing_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Safe-mode load of the waiting CSV files into a new raw table; returns the raw table."""
+    """Safe-mode load of the waiting CSV files into a new raw table, with a stored report; returns the raw table."""
     store = _store(spark, "ingest_landing_csv")
-    ingest.load_landing(store, read_table(spark, data_dir, "landing_files"), mode="safe")
+    ingest.load_files(store, read_table(spark, data_dir, "landing_files"), mode="safe")
     return store.read(RAW_TABLE)
 
 
@@ -438,12 +439,66 @@ def _store_with_raw(spark: SparkSession, data_dir: str, name: str) -> LayerStore
 def ingest_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landing files to the existing raw table; returns the raw table afterwards."""
     store = _store_with_raw(spark, data_dir, "ingest_append")
-    ingest.load_landing(store, read_table(spark, data_dir, "landing_files"), mode="append")
+    ingest.load_files(store, read_table(spark, data_dir, "landing_files"), mode="append")
     return store.read(RAW_TABLE)
 
 
 def ingest_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the existing raw table's rows with the landing files in one atomic switch."""
     store = _store_with_raw(spark, data_dir, "ingest_replace")
-    ingest.load_landing(store, read_table(spark, data_dir, "landing_files"), mode="replace")
+    ingest.load_files(store, read_table(spark, data_dir, "landing_files"), mode="replace")
     return store.read(RAW_TABLE)
+
+
+def _all_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = [read_table(spark, data_dir, name).select("path", "content") for name in ("landing_files", "landing_workbooks")]
+    return tables[0].unionByName(tables[1])
+
+
+def load_mixed_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append every waiting CSV file, workbook and zipped workbook to a raw table; returns the raw table."""
+    store = _store(spark, "load_mixed_exports")
+    ingest.load_files(store, _all_exports(spark, data_dir), mode="append")
+    return store.read(RAW_TABLE)
+
+
+def load_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What that load brought in: rows per file and sheet, the total, and why each rejected file was left out."""
+    return ingest.load_files(_store(spark, "load_report"), _all_exports(spark, data_dir), mode="append")
+
+
+# Changes of the whole warehouse -------------------------------------------
+
+
+def refresh_from_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every waiting export, rebuild all layers, check them and retrain; returns the feature table."""
+    store = _store_with_raw(spark, data_dir, "refresh_from_exports")
+    refresh.refresh_from_exports(store, _all_exports(spark, data_dir))
+    return store.read(FEATURES_TABLE)
+
+
+def retract_source_file(spark: SparkSession, data_dir: str, source_file: str | None = None) -> DataFrame:
+    """Back out one source file (default: the CSV file with the most rows); returns the feature table."""
+    store = _store_with_raw(spark, data_dir, "retract_source_file")
+    raw = store.read(RAW_TABLE)
+    build.build_all(store, raw)
+    if source_file is None:
+        sizes = raw.where("source_sheet = 'csv'").groupBy("source_file").count()
+        largest = sizes.orderBy(F.desc("count"), "source_file").first()
+        source_file = largest["source_file"] if largest else ""
+    removal.retract_source_file(store, source_file)
+    return store.read(FEATURES_TABLE)
+
+
+def erase_customers(spark: SparkSession, data_dir: str, numbers: list[int] | None = None) -> DataFrame:
+    """Erase customer numbers (default: the most frequent one) everywhere; returns the staging table."""
+    store = _store(spark, "erase_customers")
+    store.write(read_invoice_lines(spark, data_dir), RAW_TABLE)
+    raw = store.read(RAW_TABLE)
+    build.build_all(store, raw)
+    if numbers is None:
+        text = customer_id_text("customer_id")
+        counted = raw.where(is_plain_integer(text)).groupBy(text.try_cast("int").alias("number")).count()
+        numbers = [r["number"] for r in counted.orderBy(F.desc("count"), "number").take(1)]
+    removal.erase_customers(store, numbers)
+    return store.read(STAGING_TABLE).drop("staged_at")

@@ -26,14 +26,16 @@ class LayerStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark, self.root = spark, root.rstrip("/")
         self._pending: dict[str, list[str]] | None = None
+        self._written: list[str] = []
 
     def _hadoop(self, path: str):
         """The path and its file system, local or shared."""
         target = self.spark._jvm.org.apache.hadoop.fs.Path(path)
         return target, target.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf())
 
-    def _folder(self, table: str) -> str:
-        return f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex[:12]}"
+    def _new_folder(self, table: str) -> str:
+        self._written.append(f"{self.root}/{table.replace('.', '/')}/{uuid.uuid4().hex}")
+        return self._written[-1]
 
     def _state(self) -> tuple[int, dict[str, list[str]]]:
         """Number and contents of the newest state file."""
@@ -94,7 +96,7 @@ class LayerStore:
 
     def write_part(self, df: DataFrame, table: str) -> str:
         """Write `df` into a new folder; invisible until it is published."""
-        path = self._folder(table)
+        path = self._new_folder(table)
         df.write.parquet(path)
         return path
 
@@ -118,7 +120,7 @@ class LayerStore:
         (months) it touches.  The folders are read directly, so the key is not a column of the table.
         An empty frame is written as one plain folder to keep its schema.
         """
-        path = self._folder(table)
+        path = self._new_folder(table)
         # REBALANCE groups rows by key and lets adaptive execution split a large key into several files
         # and merge small ones, instead of every task writing a small file for each key that it holds.
         df.withColumn(key_name, key).hint("rebalance", key_name).write.partitionBy(key_name).parquet(path)
@@ -126,6 +128,22 @@ class LayerStore:
         names = [s.getPath() for s in fs.listStatus(folder) if s.getPath().getName().startswith(f"{key_name}=")]
         return sorted(n.toString() for n in names) or [self.write_part(df.limit(0), table)]
 
+    def delete_replaced(self) -> None:
+        """Delete the folders that this object wrote and that no table consists of any more.
+
+        For data that must not stay anywhere; nobody may be reading the old tables.
+        """
+        listed = [p for parts in self._state()[1].values() for p in parts]
+        for path in self._written:
+            folder, fs = self._hadoop(path)
+            if not any(folder.getName() in p for p in listed):
+                fs.delete(folder, True)
+                continue
+            for child in fs.listStatus(folder):  # months that were replaced one by one
+                name = f"{folder.getName()}/{child.getPath().getName()}"
+                if child.isDirectory() and not any(p.endswith((name, folder.getName())) for p in listed):
+                    fs.delete(child.getPath(), True)
+
 
 def key_of(path: str, key_name: str = "month") -> str | None:
     """The key value of a folder written by `write_by_key`, or None for a plain folder."""

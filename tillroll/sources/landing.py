@@ -178,8 +178,3 @@ def to_raw_rows(typed: DataFrame, source_file: Column, source_sheet: Column,
         source_sheet.alias("source_sheet"),
         batch_timestamp(loaded_at).alias("loaded_at"),
     ).select([F.col(f.name).cast(f.dataType) for f in RAW_SCHEMA.fields])
-
-
-def rows_per_file(rows: DataFrame) -> DataFrame:
-    """Rows loaded per source file and sheet, as the load reports them."""
-    return rows.groupBy("source_file", "source_sheet").agg(F.count(F.lit(1)).alias("rows"))

@@ -34,7 +34,7 @@ def workbook_rows(files: DataFrame, zipped: bool = False, loaded_at: dt.datetime
     """
     typed = problems(decode_workbooks(files, zipped))
     per_book = Window.partitionBy("path")
-    missing = F.when(F.col("record_number") == 0, F.size("present") < len(LINE_COLUMNS))
+    missing = F.when(F.col("present").isNotNull(), F.size("present") < len(LINE_COLUMNS))
     bad = F.when(F.col("record_number") > 0, bad_value())
     judged = typed.withColumns({"book_missing": F.max(missing).over(per_book), "book_bad": F.max(bad).over(per_book)})
     accepted = judged.where(
@@ -43,8 +43,3 @@ def workbook_rows(files: DataFrame, zipped: bool = False, loaded_at: dt.datetime
         & ~F.coalesce(F.col("book_bad"), F.lit(False))
     )
     return to_raw_rows(accepted, F.col("source_file"), F.col("source_sheet"), loaded_at)
-
-
-def rows_per_sheet(rows: DataFrame) -> DataFrame:
-    """Rows loaded per workbook and sheet."""
-    return rows.groupBy("source_file", "source_sheet").agg(F.count(F.lit(1)).alias("rows"))

@@ -16,6 +16,7 @@ import posixpath
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -111,8 +112,8 @@ def _unescape(text: str) -> str:
 
 
 def _number_text(v: str) -> str:
-    f = float(v)
-    return str(int(f)) if f.is_integer() and abs(f) < 1e15 else repr(f)
+    """The number in plain decimals, whole ones without a point."""
+    return format(Decimal(repr(float(v))), "f").removesuffix(".0")
 
 
 def _cell_text(c, shared: list[str], date_styles: set[int], epoch: dt.datetime) -> str | None:
@@ -136,10 +137,12 @@ def _cell_text(c, shared: list[str], date_styles: set[int], epoch: dt.datetime)
 
 
 def sheet_rows(data: bytes) -> Iterator[tuple[str, list[str | None]]]:
-    """(sheet name, row cells) for every non-empty row of every sheet, in order."""
+    """(sheet name, row cells) for every non-empty row of every sheet, in order; one without cells
+    opens each sheet."""
     with zipfile.ZipFile(io.BytesIO(bytes(data))) as z:
         shared, styles, epoch = _shared_strings(z), _date_styles(z), _epoch(z)
         for name, part in _sheets(z):
+            yield name, []
             with z.open(part) as stream:
                 for _, el in ET.iterparse(stream):
                     if el.tag != _M + "row":
@@ -156,17 +159,22 @@ def sheet_rows(data: bytes) -> Iterator[tuple[str, list[str | None]]]:
 
 
 def workbook_records(path: str, source_file: str, data: bytes) -> pd.DataFrame:
-    """Header row (record 0) and text records of every sheet, mapped to raw names."""
+    """Header row (record 0) and text records of every sheet, mapped to raw names.
+
+    An empty sheet has a header row whose `present` is NULL.
+    """
     rows = []
-    current = None
     positions: dict[str, int] = {}
-    number = 0
+    number = -1
     for sheet, cells in sheet_rows(data):
-        if sheet != current:
-            current, number = sheet, 0
+        if not cells:
+            rows.append([path, source_file, sheet, 0, None] + [None] * len(LINE_COLUMNS))
+            number = -1
+            continue
+        if number < 0:
             positions = map_header([c or "" for c in cells])
-            present = [c for c in LINE_COLUMNS if c in positions]
-            rows.append([path, source_file, sheet, 0, present] + [None] * len(LINE_COLUMNS))
+            rows[-1][4] = [c for c in LINE_COLUMNS if c in positions]
+            number = 0
             continue
         number += 1
         values = [cell(cells[positions[c]]) if c in positions and positions[c] < len(cells) else None
