@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.exact_copies import copy_groups, text_digests
+from tillroll.llm.exact_copies import ROW, copy_groups, text_digests
 from tillroll.llm.line_runs import drop_repeated_lines
 from tillroll.llm.mixing import mix_sources
 from tillroll.llm.packing import pack_documents
@@ -100,7 +100,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with equal text but for white space, and which one stays."""
     docs = table(spark, data_dir, "documents")
-    return copy_groups(docs).join(text_digests(docs), "doc_id")
+    groups = copy_groups(docs).dropDuplicates(ROW)
+    return text_digests(docs).join(groups, ROW).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:

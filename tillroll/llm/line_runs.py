@@ -155,9 +155,11 @@ def drop_repeated_lines(
     kept = without(docs, "n_lines", "n_dropped", "n_last")
     joined = kept.join(drops.hint("shuffle_hash"), kept["doc_id"] == drops["_doc_id"], "left")
     text = F.coalesce("text", F.lit(""))
-    split = F.split(text, "\n", -1)
-    numbers = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), "_drops")
-    rest = F.array_join(F.transform(numbers, lambda i: split[i]), "\n")
+    # As a row of its own the list is made once for a text and not again for each line that stays.
+    listed = F.explode(F.array(F.when(F.size("_drops") > 0, F.split(text, "\n", -1))))
+    joined = joined.withColumn("_lines", listed)
+    numbers = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), "_drops")
+    rest = F.array_join(F.transform(numbers, lambda i: F.col("_lines")[i]), "\n")
     n_lines = F.length(text) - F.length(F.replace(text, F.lit("\n"), F.lit(""))) + 1
     n_dropped = F.coalesce(F.size("_drops"), F.lit(0)).cast("long")
     columns = [

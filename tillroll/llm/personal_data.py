@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.shared import stored
@@ -59,28 +59,29 @@ LABELERS = ("pattern", "gazetteer", "context", "against", "mixture")
 PROPERTIES = ("certain", "long", "digits_only", "letters_and_digits", "upper_case", "separated", "after_sign")
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """start, end (code points, end exclusive), value and the text before, for each match.
+def matches(text: Column, pattern: str, number: int) -> Column:
+    """For each match its place in the row of matches, its value, its length and the text before it.
 
-    Every pattern needs an at sign or a digit, which most texts lack; looking for that first is cheap.
+    `gap` is the number of code points since the match before.  Every pattern needs an at sign or a
+    digit, which most texts lack; looking for that first is cheap.
     """
     needed = F.contains(text, F.lit("@")) if "@" in pattern else F.regexp_like(text, F.lit("[0-9]"))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    pairs = F.zip_with(values, F.slice(between, 1, F.size(values)), lambda v, b: F.struct(v.alias("v"), b.alias("b")))
-    kind = "array<struct<start:int,end:int,value:string,before:string>>"
-
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["b"])
-        end = start + F.length(pair["v"])
-        found = F.struct(
-            start.alias("start"), end.alias("end"), pair["v"].alias("value"), F.right(pair["b"], F.lit(30)).alias("before")
-        )
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).alias("found"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("found"))
-    located = F.aggregate(pairs, start, add, lambda state: state["found"])
-    return F.when(needed & F.regexp_like(text, F.lit(pattern)), located).otherwise(F.array().cast(kind))
+    between = F.slice(F.split(text, pattern, -1), 1, F.size(values))
+    pairs = F.zip_with(values, between, lambda v, b: F.struct(v.alias("v"), b.alias("b")))
+    found = F.transform(
+        pairs,
+        lambda pair, place: F.struct(
+            F.lit(number).alias("pattern"),
+            place.alias("place"),
+            F.length(pair["b"]).alias("gap"),
+            F.length(pair["v"]).alias("length"),
+            pair["v"].alias("value"),
+            F.right(pair["b"], F.lit(30)).alias("before"),
+        ),
+    )
+    none = F.array().cast("array<struct<pattern:int,place:int,gap:int,length:int,value:string,before:string>>")
+    return F.when(needed & F.regexp_like(text, F.lit(pattern)), found).otherwise(none)
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -95,40 +96,34 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def candidate_spans(docs: DataFrame) -> DataFrame:
-    """row, doc_id and spans: all certain spans, and the possible ones that do not touch them."""
-    text = F.coalesce("text", F.lit(""))
-    found = docs.select(
-        F.monotonically_increasing_id().alias("row"),
-        F.col("doc_id").cast("long"),
-        *[matches(text, p).alias(f"certain_{k}") for k, p in CERTAIN.items()],
-        *[matches(text, p).alias(f"possible_{k}") for k, p in POSSIBLE.items()],
-    )
+def candidate_spans(found: DataFrame) -> DataFrame:
+    """All certain spans, and the possible ones that do not touch them, of (row, matches).
 
-    def tagged(column: str, kind: str, certain: bool) -> Column:
-        return F.transform(
-            column,
-            lambda s: F.struct(
-                s["start"].alias("start"),
-                F.lit(KINDS.index(kind)).alias("kind"),
-                s["end"].alias("end"),
-                s["value"].alias("value"),
-                s["before"].alias("before"),
-                F.lit(certain).alias("certain"),
-            ),
+    Positions are running sums over a text's matches, and one pass in the order of positions finds
+    overlaps.  So the work grows with the number of matches, also where one text has most of them.
+    """
+    patterns = [(k, True) for k in CERTAIN] + [(k, False) for k in POSSIBLE]
+    kind, valid = F.lit(None).cast("int"), F.lit(True)
+    for number, (name, certain) in enumerate(patterns):
+        here = F.col("pattern") == number
+        kind = F.when(here, KINDS.index(name)).otherwise(kind)
+        valid = F.when(here, is_valid(name, F.col("value"))).otherwise(valid) if certain else valid
+    so_far = Window.partitionBy("row", "pattern").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    spans = (
+        found.select("row", F.inline("matches"))
+        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(so_far).cast("int"))
+        .where(valid)
+        .select(
+            "row", (F.col("end") - F.col("length")).alias("start"), kind.alias("kind"), "end", "value", "before",
+            (F.col("pattern") < len(CERTAIN)).alias("certain"),
         )
-
-    def valid(kind: str) -> Column:
-        return F.filter(tagged(f"certain_{kind}", kind, True), lambda s: is_valid(kind, s["value"]))
-
-    certain = F.concat(*[valid(k) for k in CERTAIN])
-    possible = F.concat(*[tagged(f"possible_{k}", k, False) for k in POSSIBLE])
-    free = F.filter(
-        "possible", lambda p: ~F.exists("certain", lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"]))
-    )
-    return found.select("row", "doc_id", certain.alias("certain"), possible.alias("possible")).select(
-        "row", "doc_id", F.concat("certain", free).alias("spans")
-    )
+    )
+    # A possible span comes after all certain ones that start before its end.
+    reached = F.when(F.col("certain"), F.col("start")).otherwise(F.col("end") - 1)
+    earlier = Window.partitionBy("row").orderBy(reached, F.desc("certain")).rowsBetween(Window.unboundedPreceding, 0)
+    covered = F.max(F.when(F.col("certain"), F.col("end"))).over(earlier)
+    free = F.col("certain") | F.col("covered").isNull() | (F.col("covered") <= F.col("start"))
+    return spans.withColumn("covered", covered).where(free).drop("covered")
 
 
 def _by_kind(patterns: dict[str, str], text: Column) -> Column:
@@ -243,8 +238,11 @@ def find_personal_data(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     A null text counts as empty and has no spans.  Repeated rows and rows without `doc_id` get a
     result each.  Other columns are not read.
     """
-    found = stored(candidate_spans(docs), "span-candidates")
-    voted = votes(found.select("row", F.inline("spans")))
+    text = F.coalesce("text", F.lit(""))
+    located = [matches(text, p, n) for n, p in enumerate([*CERTAIN.values(), *POSSIBLE.values()])]
+    row = F.monotonically_increasing_id().alias("row")
+    found = stored(docs.select(row, F.col("doc_id").cast("long"), F.concat(*located).alias("matches")), "matches")
+    voted = votes(stored(candidate_spans(found), "span-candidates"))
     accepted = voted.where(F.col("certain") | (train_classifier(voted) >= threshold))
     spans = accepted.groupBy("row").agg(
         F.array_sort(F.collect_list(F.struct("start", "kind", "end", "value", "certain"))).alias("spans")

@@ -43,7 +43,8 @@ class TokenBytes(dict):
 
     `of(text)` cuts a text at single spaces, where the tokenizer cuts too, and joins the chunks'
     ids.  Most chunks are words seen before.  A new plain word goes straight to the tokenizer's
-    BPE model and everything else through the whole tokenizer, with equal ids.  The cache is
+    BPE model and everything else through the whole tokenizer, with equal ids.  A text that holds one of
+    the tokenizer's special tokens goes there whole.  The cache is
     emptied when it holds `limit` chunks, so its memory is bounded.
     """
 
@@ -52,7 +53,8 @@ class TokenBytes(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.added = re.compile("|".join(map(re.escape, special))) if special else None
         self.model = self.tokenizer.model
         self.limit = limit
         self.marks = _Marks(self.encode)
@@ -91,6 +93,8 @@ class TokenBytes(dict):
     def of(self, text: str | None) -> bytes:
         if not text:
             return b""
+        if self.added and self.added.search(text):
+            return self.encode(text)
         if not self.space_counts:
             return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
         if _TWO_SPACES.search(text):
