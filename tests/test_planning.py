@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 from tests.rows import raw_df, raw_line
-from tillroll.operators.baskets import invoice_products, products_bought_together, returns_by_original_sale
+from tillroll.operators.baskets import invoice_products, invoices_per_product, products_bought_together, returns_by_original_sale
 from tillroll.operators.marts import daily_fact
 from tillroll.operators.planning import forecast_next_week
 from tillroll.operators.prior_features import PREDICTORS, backtest_by_month, point_in_time_features
@@ -118,7 +118,7 @@ def test_pairs_with_a_long_invoice_and_a_common_product(spark):
             for pair in combinations(sorted(products), 2):
                 expected[pair] = expected.get(pair, 0) + 1
         expected = {pair: n for pair, n in expected.items() if n >= least}
-        rows = products_bought_together(held, least).collect()
+        rows = products_bought_together(held, invoices_per_product(held), least).collect()
         assert {(r["product_a"], r["product_b"]): r["invoices_both"] for r in rows} == expected
         assert len(rows) == len(expected)
     common = next(r for r in rows if r["product_a"] == "P000")

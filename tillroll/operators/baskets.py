@@ -16,17 +16,24 @@ def invoice_products(staging: DataFrame) -> DataFrame:
     return stock_items(staging).where(~F.col("is_return")).select("invoice", "stock_code").distinct()
 
 
-def products_bought_together(held: DataFrame, min_invoices: int = 10) -> DataFrame:
+def invoices_per_product(held: DataFrame) -> DataFrame:
+    """(stock_code, n) over distinct (invoice, stock_code)."""
+    return held.groupBy("stock_code").agg(F.count("*").alias("n"))
+
+
+def products_bought_together(held: DataFrame, sizes: DataFrame, min_invoices: int = 10) -> DataFrame:
     """Pairs of products that at least `min_invoices` invoices hold both of, with their lift.
 
-    `held` has the distinct (invoice, stock_code) and is read three times, so pass a stored table.
+    `held` has the distinct (invoice, stock_code) and `sizes` is `invoices_per_product` of it.  Both are
+    read several times, so pass stored tables.  The size of a stored table is known, so few products go to
+    the invoices and a common one doesn't gather its rows in one task.
 
     A product on fewer invoices can't be in such a pair and is left out first.  Each invoice's products
     are listed in code order and cut into blocks.  A block goes to any task with all that follows it, so
     an invoice with thousands of products is spread out.  Pairs are counted in the task that forms them
     before they move, so a common product sends one row per partner and task.
     """
-    sizes = held.groupBy("stock_code").agg(F.count("*").alias("n")).where(F.col("n") >= min_invoices)
+    sizes = sizes.where(F.col("n") >= min_invoices)
     n_invoices = held.select(F.count_distinct("invoice")).scalar()
     baskets = (
         held.join(sizes, "stock_code", "left_semi")

@@ -205,7 +205,8 @@ def restatement_report(spark: SparkSession, data_dir: str,
 def products_bought_together(spark: SparkSession, data_dir: str, min_invoices: int = 10) -> DataFrame:
     """Pairs of products that at least `min_invoices` invoices hold both of, to plan stock and promotions."""
     held = stored(baskets.invoice_products(Layers(spark, data_dir).staging), "invoice_products")
-    return baskets.products_bought_together(held, min_invoices)
+    sizes = stored(baskets.invoices_per_product(held), "invoices_per_product")
+    return baskets.products_bought_together(held, sizes, min_invoices)
 
 
 def returns_by_original_sale(spark: SparkSession, data_dir: str) -> DataFrame:
