@@ -92,13 +92,14 @@ def test_erased_numbers_are_nowhere_on_disk(spark):
 
 def test_refresh_quarantines_malformed_lines_and_can_run_again(spark):
     store = LayerStore(spark, new_warehouse(spark, "test-refresh"))
-    store.write(raw_df(spark, [raw_line(invoice_date=day(n), invoice=str(n)) for n in range(1, 6)]), RAW_TABLE)
+    store.write(raw_df(spark, [raw_line(invoice_date=day(n), invoice=str(n), customer_id=(None, " ", "7.0")[n % 3]) for n in range(1, 6)]), RAW_TABLE)
     text = csv("20,A,B,1,2025-01-07 10:00:00,1.00,7.0,UK", "21,A,B,1,2025-01-07 10:00:00,1.00,A7,UK")
     files = spark.createDataFrame([("/in/a.csv", text), ("/in/b.pdf", b"x")], "path string, content binary")
     refresh.refresh_from_exports(store, files)
     good = store.read(RAW_TABLE).where("invoice != '21'")
     assert_layers_of(store, good)
     assert [r["invoice"] for r in store.read(refresh.MALFORMED_TABLE).collect()] == ["21"]
+    assert store.read(STAGING_TABLE).count() == 6
     assert store.read(CONTRACT_RESULTS_TABLE).count() == 11 and store.read(refresh.EVALUATION_TABLE).count() == 1
     assert store.read(LOAD_REPORT_TABLE).where("status = 'rejected'").count() == 1
     features = store.read(FEATURES_TABLE)

@@ -19,7 +19,8 @@ EVALUATION_TABLE = "models.baseline_evaluation"
 
 def is_malformed() -> Column:
     """A customer number that is neither blank nor a whole number of 32 bits, so staging would fail on it."""
-    return F.coalesce(~is_plain_integer(customer_id_text("customer_id")), F.lit(False))
+    text = customer_id_text("customer_id")
+    return text.isNotNull() & ~is_plain_integer(text)
 
 
 def refresh_from_exports(store: LayerStore, files: DataFrame) -> None:

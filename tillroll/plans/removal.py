@@ -26,7 +26,8 @@ def rebuild_products(store: LayerStore, codes: DataFrame) -> None:
     """Bring all four layers in line with the raw table for the given distinct `stock_code`s."""
 
     def others(table: str) -> DataFrame:
-        return store.read(table).join(codes, "stock_code", "left_anti")
+        rows = store.read(table)
+        return rows.join(codes, "stock_code", "left_anti").select(*rows.columns)
 
     with store.together():
         raw = store.read(RAW_TABLE)
