@@ -16,7 +16,19 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.schema import enforce
 from tillroll.functions.text import customer_id_text, is_plain_integer
-from tillroll.operators import approx, baskets, model, planning, prior_features, quality, registry, reports, restatement
+from tillroll.operators import (
+    approx,
+    baskets,
+    load_history,
+    model,
+    planning,
+    prior_features,
+    quality,
+    registry,
+    reports,
+    restatement,
+    stock_history,
+)
 from tillroll.operators.features import product_daily_features
 from tillroll.operators.marts import daily_fact, product_dim
 from tillroll.operators.staging import stage_lines
@@ -193,6 +205,11 @@ def source_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.source_row_counts(read_invoice_lines(spark, data_dir))
 
 
+def unusual_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load's measures beside their range over the loads before it."""
+    return load_history.unusual_loads(read_invoice_lines(spark, data_dir))
+
+
 def restatement_report(spark: SparkSession, data_dir: str,
                        published_at: dt.datetime = dt.datetime(2025, 11, 1)) -> DataFrame:
     """Daily figures that changed after `published_at` through lines loaded later."""
@@ -224,6 +241,16 @@ def inventory_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.inventory_classes(Layers(spark, data_dir).fact)
 
 
+def replay_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each product's stock would have done lately, had it been reordered at its reorder point."""
+    return stock_history.replay_reorder_points(stored(Layers(spark, data_dir).fact, "replay_fact"))
+
+
+def suspected_stockouts(spark: SparkSession, data_dir: str, max_chance: float = 0.0005) -> DataFrame:
+    """Stretches in which a product sold nothing although it normally would have."""
+    return stock_history.suspected_stockouts(Layers(spark, data_dir).fact, max_chance)
+
+
 def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units of every product and country in the seven days after the data ends; returns the stored forecast."""
     store = _store(spark, "forecast_next_week")
