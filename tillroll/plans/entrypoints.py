@@ -19,6 +19,7 @@ from tillroll.functions.text import customer_id_text, is_plain_integer
 from tillroll.operators import (
     approx,
     baskets,
+    demand_model,
     load_history,
     model,
     planning,
@@ -386,6 +387,21 @@ def train_baseline_prior_window(spark: SparkSession, data_dir: str) -> DataFrame
     return record
 
 
+def train_nonlinear_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of a line with boosted trees for the days after the cutoff, from features known before each day.
+
+    An evaluation record with the errors of this and of two simpler forecasts is stored as JSON.
+    """
+    ensure_checkpoint_dir(spark)
+    labelled, method, _, _ = model.split_features(build_point_in_time_features(spark, data_dir))
+    rows = stored(demand_model.demand_inputs(labelled), "demand_inputs")
+    fitted = demand_model.fit_demand(rows.where("side = 'train'").drop("side"))
+    forecasts = stored(demand_model.forecast_demand(fitted, rows.where("side = 'test'")), "demand_forecasts")
+    record = demand_model.forecast_errors(forecasts).withColumn("split_method", F.lit(method))
+    model.write_evaluation(record, f"{new_warehouse(spark, 'train_nonlinear_model')}/model_evaluation")
+    return forecasts.select("stock_code", "sale_date", "country", "total_quantity", "predicted_quantity")
+
+
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row labelled train or test by the baseline's date cutoff."""
     feats = _stored_features(spark, data_dir)
