@@ -67,10 +67,9 @@ def nearest_vectors(
     vectors: DataFrame,
     is_query: Column,
     k: int = 20,
-    n_pivots: int = 128,
-    ranks: int = 32,
-    rerank_share: float = 0.5,
-    rerank_least: int = 2_048,
+    n_pivots: int = 512,
+    ranks: int = 128,
+    rerank_share: float = 0.25,
     block_rows: int = 8_192,
     block_queries: int = 16_384,
 ) -> DataFrame:
@@ -79,9 +78,8 @@ def nearest_vectors(
     Nearness is the largest inner product, and a query is no candidate of its own.  The pivots are a
     sample of `n_pivots` vectors.  All vectors are indexed, in blocks of about `block_rows`.  In
     each block a query reads the files of its `ranks` nearest pivots, ranks the vectors by
-    footrule distance and compares the original vectors of the best `rerank_share`, or of
-    `rerank_least` if that is more.  So small tables get exact results.  A block returns its best k
-    only.
+    footrule distance and compares the original vectors of the best `rerank_share`, but of `k` at
+    least.  A block returns its best k only.
 
     Vectors that are null, zero or hold null or non-finite components take no part, nor do those
     whose length differs from the most frequent one.  Of rows that share a `vec_id` any may be
@@ -112,7 +110,8 @@ def nearest_vectors(
             ids, points = _matrix(block, dims)
             query_ids, targets = _matrix(queries, dims)
             files = PivotFiles(level(points), pivots, ranks)
-            depth = max(rerank_least, int(rerank_share * len(ids)))
+            # One more than k, as the query itself may be among them.
+            depth = max(k + 1, int(rerank_share * len(ids)))
             permutations = nearest_pivots(np.column_stack([targets, np.zeros(len(targets))]), pivots, files.ranks)
             for query_id, target, permutation in zip(query_ids, targets, permutations, strict=True):
                 chosen = np.arange(len(ids))
