@@ -23,8 +23,13 @@ REJECTED_TABLE = "raw.rejected_files"
 BATCHES_TABLE = "meta.ingested_batches"
 
 
-def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """New files under `folder` (any depth) as (path, modification_time, length, content)."""
+def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None = None,
+                   bytes_per_batch: int | None = None) -> DataFrame:
+    """New files under `folder` (any depth) as (path, modification_time, length, content).
+
+    A micro-batch has a fixed cost, so for a backlog of many small files limit it by size, not
+    by number.  Only one of the two limits can be given.
+    """
     reader = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length long, content binary")
@@ -32,6 +37,8 @@ def landing_stream(spark: SparkSession, folder: str, files_per_batch: int | None
     )
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     files = reader.load(folder)
     return files.select(
         "path",
