@@ -7,7 +7,7 @@ values such as the latest date enter as scalar subqueries, never as a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import checked_decimal, div_round_half_away, from_units, line_amount, cents
@@ -188,16 +188,24 @@ def series_profile(fact: DataFrame) -> DataFrame:
 
 
 def invoice_totals(staging: DataFrame) -> DataFrame:
-    """One row per staged invoice: lines, products, quantity, exact amount, customers, countries."""
+    """One row per staged invoice: lines, products, quantity, exact amount, customers, countries.
+
+    Distinct values are collected, not counted with `count_distinct`, which would copy every line for
+    each counted column and shuffle the copies.  An invoice holds few of them.
+    """
+
+    def distinct(c) -> Column:
+        return F.size(F.collect_set(c)).cast("long")
+
     return staging.groupBy("invoice", "is_return").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if("is_stock_item").alias("stock_lines"),
-        F.count_distinct(F.when(F.col("is_stock_item"), F.col("stock_code"))).alias("products"),
+        distinct(F.when(F.col("is_stock_item"), F.col("stock_code"))).alias("products"),
         F.coalesce(F.sum(F.col("quantity").cast("long")), F.lit(0).cast("long")).alias("quantity"),
         F.sum(line_amount("quantity", "price")).cast("decimal(38,4)").alias("amount"),
         F.min("invoice_date").alias("first_invoice_date"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.count_distinct("country").alias("countries"),
+        distinct("customer_id").alias("customers"),
+        distinct("country").alias("countries"),
     ).select(
         "invoice", "is_return", "lines", "stock_lines", "products", "quantity", "amount",
         "first_invoice_date", "customers", "countries",

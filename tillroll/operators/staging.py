@@ -54,11 +54,11 @@ def deduplicate_lines(raw: DataFrame) -> DataFrame:
     """One row per distinct line, comparing the eight business columns as stored.
 
     NULLs compare equal, and provenance columns are not part of the key, so a
-    line exported twice collapses to one.  The distinct runs as a hash
-    aggregate with a map-side partial step, so even a hot repeated line is
-    combined before the shuffle.
+    line exported twice collapses to one.  Repeats share their invoice, so lines
+    are dealt out by invoice.  An invoice's lines stay side by side, which
+    compresses well, and what follows can group by invoice without another shuffle.
     """
-    return raw.select(*LINE_COLUMNS).distinct()
+    return raw.select(*LINE_COLUMNS).repartition("invoice").distinct()
 
 
 def clean_lines(lines: DataFrame, staged_at: dt.datetime | None = None) -> DataFrame:
