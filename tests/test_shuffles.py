@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from tillroll.operators.quality import raw_duplicate_report
 from tillroll.operators.reports import invoice_totals
 from tillroll.operators.staging import stage_lines
-from tests.rows import raw_df, raw_line
+from tests.rows import LOADED, raw_df, raw_line
 
 
 def exchanges(df) -> int:
@@ -18,3 +21,10 @@ def test_invoice_totals_take_one_shuffle(spark):
     assert exchanges(totals) == 1
     rows = {r["invoice"]: (r["lines"], r["products"], r["customers"], r["countries"]) for r in totals.collect()}
     assert rows == {"100": (2, 2, 1, 1), "2": (1, 1, 1, 1)}
+
+
+def test_raw_duplicates_shuffle_lines_once(spark):
+    raw = raw_df(spark, [raw_line(), raw_line(loaded_at=LOADED + dt.timedelta(days=1))])
+    report = raw_duplicate_report(raw)
+    assert exchanges(report) == 2  # the lines, then one row per file
+    assert [tuple(r) for r in report.collect()] == [("f.csv", 2, 1)]

@@ -222,7 +222,8 @@ def raw_duplicate_report(raw: DataFrame) -> DataFrame:
     Within a group of identical lines the kept row is the earliest loaded, then
     the smallest file name.  Rows are first counted per (line, load, file), so
     the ranking window sees at most one row per load of a line, however many
-    verbatim copies a hot line has.
+    verbatim copies a hot line has.  Lines are dealt out by invoice, which serves
+    both the counts and the window with one shuffle.
     """
     from pyspark.sql import Window
 
@@ -230,6 +231,7 @@ def raw_duplicate_report(raw: DataFrame) -> DataFrame:
 
     per_load = (
         drop_incomplete(raw)
+        .repartition("invoice")
         .groupBy(*LINE_COLUMNS, "loaded_at", "source_file")
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
