@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.schema import DIM_SCHEMA, FACT_SCHEMA, FEATURES_SCHEMA, enforce
+from tillroll.functions.text import sale_date
 from tillroll.operators.features import product_daily_features
 from tillroll.operators.marts import daily_fact, product_dim
 from tillroll.operators.quality import ContractFailure, duplicate_keys, require_all_passed, run_contracts
@@ -73,10 +74,14 @@ def build_staging(store: LayerStore, raw: DataFrame, staged_at: dt.datetime | No
 
 
 def build_daily_fact(store: LayerStore) -> int:
-    """Rebuild the daily fact from stored staging; refuses an empty staging table."""
+    """Rebuild the daily fact from stored staging; refuses an empty staging table.
+
+    Lines are dealt out by the fact's own grain, so that both of its aggregates need only this shuffle.
+    """
     staging = store.read(STAGING_TABLE)
     _require_rows(staging, STAGING_TABLE)
-    write_monthly(store, enforce(daily_fact(staging), FACT_SCHEMA, FACT_TABLE), FACT_TABLE)
+    dealt = staging.repartition("stock_code", sale_date("invoice_date"), "country")
+    write_monthly(store, enforce(daily_fact(dealt), FACT_SCHEMA, FACT_TABLE), FACT_TABLE)
     return _count(store, FACT_TABLE)
 
 
