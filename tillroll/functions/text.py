@@ -28,7 +28,8 @@ def clean_description(c: Column | str = "description") -> Column:
     a leading tab survives as a single leading space.  Non-ASCII characters such
     as the non-breaking space are left alone.
     """
-    return F.regexp_replace(trim_spaces(c), r"[ \t\n\x0B\f\r]+", " ")
+    # A single space would be replaced by itself, so it is no match: most texts then need no copy.
+    return F.regexp_replace(trim_spaces(c), r"[\t\n\x0B\f\r][ \t\n\x0B\f\r]*| [ \t\n\x0B\f\r]+", " ")
 
 
 def clean_country(c: Column | str = "country") -> Column:
@@ -39,9 +40,8 @@ def clean_country(c: Column | str = "country") -> Column:
 def customer_id_text(c: Column | str = "customer_id") -> Column:
     """Customer text ready for integer parsing: trimmed, '' as NULL, one trailing '.0' removed."""
     trimmed = trim_spaces(c)
-    return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(
-        F.regexp_replace(trimmed, r"\.0\z", "")
-    )
+    whole = F.when(trimmed.endswith(".0"), F.left(trimmed, F.length(trimmed) - 2)).otherwise(trimmed)
+    return F.when(trimmed == "", F.lit(None).cast("string")).otherwise(whole)
 
 
 def is_plain_integer(text: Column) -> Column:
