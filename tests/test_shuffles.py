@@ -6,7 +6,7 @@ import datetime as dt
 
 from tillroll.operators.quality import raw_duplicate_report
 from tillroll.operators.reports import invoice_totals
-from tillroll.operators.staging import stage_lines
+from tillroll.operators.staging import LINES_PER_TASK, deal_out, stage_lines
 from tests.rows import LOADED, raw_df, raw_line
 
 
@@ -28,3 +28,10 @@ def test_raw_duplicates_shuffle_lines_once(spark):
     report = raw_duplicate_report(raw)
     assert exchanges(report) == 2  # the lines, then one row per file
     assert [tuple(r) for r in report.collect()] == [("f.csv", 2, 1)]
+
+
+def test_tasks_grow_with_the_number_of_lines(spark):
+    raw = raw_df(spark, [raw_line(), raw_line("2")])
+    assert deal_out(raw, 30 * LINES_PER_TASK, "invoice").rdd.getNumPartitions() == 30
+    assert deal_out(raw, 30 * LINES_PER_TASK + 1, "invoice").rdd.getNumPartitions() == 31
+    assert deal_out(raw, 2, "invoice").rdd.getNumPartitions() == 1

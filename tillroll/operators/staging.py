@@ -23,6 +23,22 @@ from tillroll.functions.text import (
 from tillroll.schemas import LINE_COLUMNS, REQUIRED_LINE_COLUMNS, STAGING_COLUMNS
 
 
+#: About the most lines that one task groups, so that its memory does not grow with the table.
+LINES_PER_TASK = 500_000
+
+
+def deal_out(lines: DataFrame, n_lines: int, *keys: Column | str) -> DataFrame:
+    """Bring lines with equal keys together, in as many tasks as `n_lines` lines need.
+
+    A table that the session's cores can take at once is left to adaptive execution, which
+    then makes few tasks of a small one.
+    """
+    tasks = -(-n_lines // LINES_PER_TASK)
+    if tasks <= lines.sparkSession.sparkContext.defaultParallelism:
+        return lines.repartition(*keys)
+    return lines.repartition(tasks, *keys)
+
+
 def batch_timestamp(at: dt.datetime | None = None) -> Column:
     """One wall-clock timestamp for a whole write; `localtimestamp` is fixed per query."""
     if at is None:
@@ -50,15 +66,17 @@ def drop_incomplete(raw: DataFrame) -> DataFrame:
     return raw.where(cond)
 
 
-def deduplicate_lines(raw: DataFrame) -> DataFrame:
+def deduplicate_lines(raw: DataFrame, n_lines: int | None = None) -> DataFrame:
     """One row per distinct line, comparing the eight business columns as stored.
 
     NULLs compare equal, and provenance columns are not part of the key, so a
     line exported twice collapses to one.  Repeats share their invoice, so lines
     are dealt out by invoice.  An invoice's lines stay side by side, which
     compresses well, and what follows can group by invoice without another shuffle.
+    `n_lines` is about how many lines there are; they are counted if it is not given.
     """
-    return raw.select(*LINE_COLUMNS).repartition("invoice").distinct()
+    n = raw.count() if n_lines is None else n_lines
+    return deal_out(raw.select(*LINE_COLUMNS), n, "invoice").distinct()
 
 
 def clean_lines(lines: DataFrame, staged_at: dt.datetime | None = None) -> DataFrame:
@@ -84,7 +102,8 @@ def stage_lines(raw: DataFrame, staged_at: dt.datetime | None = None) -> DataFra
     Repeats are removed before cleaning, so lines that differ only in raw text
     (customer '7' against '7.0', or description spacing) both survive.
     """
-    staged = clean_lines(deduplicate_lines(drop_incomplete(raw)), staged_at)
+    # All raw lines are counted, which for a stored table reads file footers only.
+    staged = clean_lines(deduplicate_lines(drop_incomplete(raw), raw.count()), staged_at)
     return staged.select(*STAGING_COLUMNS)
 
 

@@ -18,7 +18,7 @@ from tillroll.functions.text import sale_date
 from tillroll.operators.features import product_daily_features
 from tillroll.operators.marts import daily_fact, product_dim
 from tillroll.operators.quality import ContractFailure, duplicate_keys, require_all_passed, run_contracts
-from tillroll.operators.staging import stage_lines
+from tillroll.operators.staging import deal_out, stage_lines
 from tillroll.plans.merge_state import LINE_KEYS_TABLE, write_merge_state
 from tillroll.plans.store import LayerStore
 from tillroll.schemas import DIM_TABLE, FACT_TABLE, FEATURES_TABLE, RAW_TABLE, STAGING_TABLE
@@ -73,15 +73,19 @@ def build_staging(store: LayerStore, raw: DataFrame, staged_at: dt.datetime | No
     return {"raw": raw_rows, "staging": staged, "dropped": raw_rows - staged}
 
 
-def build_daily_fact(store: LayerStore) -> int:
-    """Rebuild the daily fact from stored staging; refuses an empty staging table.
+def fact_of_stored(staging: DataFrame) -> DataFrame:
+    """The daily fact of a stored staging table.
 
     Lines are dealt out by the fact's own grain, so that both of its aggregates need only this shuffle.
     """
+    return daily_fact(deal_out(staging, staging.count(), "stock_code", sale_date("invoice_date"), "country"))
+
+
+def build_daily_fact(store: LayerStore) -> int:
+    """Rebuild the daily fact from stored staging; refuses an empty staging table."""
     staging = store.read(STAGING_TABLE)
     _require_rows(staging, STAGING_TABLE)
-    dealt = staging.repartition("stock_code", sale_date("invoice_date"), "country")
-    write_monthly(store, enforce(daily_fact(dealt), FACT_SCHEMA, FACT_TABLE), FACT_TABLE)
+    write_monthly(store, enforce(fact_of_stored(staging), FACT_SCHEMA, FACT_TABLE), FACT_TABLE)
     return _count(store, FACT_TABLE)
 
 

@@ -39,7 +39,7 @@ def invoice_month(df: DataFrame) -> Column:
 
 def write_merge_state(store: LayerStore, raw: DataFrame, loaded_up_to: dt.datetime | None = None) -> None:
     """Derive the merge state from the raw lines and the staging table built from them."""
-    keys, staging = deduplicate_lines(drop_incomplete(raw)), store.read(STAGING_TABLE)
+    keys, staging = deduplicate_lines(drop_incomplete(raw), raw.count()), store.read(STAGING_TABLE)
     if loaded_up_to is None:
         mark = raw.agg(F.max("loaded_at").alias("loaded_at"))
     else:
