@@ -7,6 +7,7 @@ import datetime as dt
 from tillroll.operators.quality import raw_duplicate_report
 from tillroll.operators.reports import invoice_totals
 from tillroll.operators.staging import LINES_PER_TASK, deal_out, stage_lines
+from tillroll.plans.entrypoints import run_contracts
 from tests.rows import LOADED, raw_df, raw_line
 
 
@@ -35,3 +36,15 @@ def test_tasks_grow_with_the_number_of_lines(spark):
     assert deal_out(raw, 30 * LINES_PER_TASK, "invoice").rdd.getNumPartitions() == 30
     assert deal_out(raw, 30 * LINES_PER_TASK + 1, "invoice").rdd.getNumPartitions() == 31
     assert deal_out(raw, 2, "invoice").rdd.getNumPartitions() == 1
+
+
+def lines_read(df) -> int:
+    """How often a report's plan reads the raw lines again."""
+    return df._jdf.queryExecution().optimizedPlan().toString().count("loaded_at")
+
+
+def test_contracts_stage_the_lines_once(spark, tmp_path):
+    raw_df(spark, [raw_line(), raw_line("2")]).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    checks = run_contracts(spark, str(tmp_path))
+    assert lines_read(checks) == 0  # all three layers come from stored staging
+    assert checks.where("passed").count() == 11

@@ -306,9 +306,12 @@ def approx_hot_products(spark: SparkSession, data_dir: str, share: float = 0.01)
 
 
 def run_contracts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven contracts; `quality.require_all_passed` turns a failure into a job failure."""
-    layers = Layers(spark, data_dir)
-    return quality.run_contracts(layers.staging, layers.fact, layers.dim)
+    """The eleven contracts; `quality.require_all_passed` turns a failure into a job failure.
+
+    Staging is stored first, as the checks on all three layers read it.
+    """
+    staging = stored(Layers(spark, data_dir).staging, "checked_staging")
+    return quality.run_contracts(staging, build.fact_of_stored(staging), product_dim(staging))
 
 
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
