@@ -7,7 +7,7 @@ import datetime as dt
 from tillroll.operators.quality import raw_duplicate_report
 from tillroll.operators.reports import invoice_totals
 from tillroll.operators.staging import LINES_PER_TASK, deal_out, stage_lines
-from tillroll.plans.entrypoints import run_contracts
+from tillroll.plans.entrypoints import run_contracts, suspected_stockouts
 from tests.rows import LOADED, raw_df, raw_line
 
 
@@ -48,3 +48,8 @@ def test_contracts_stage_the_lines_once(spark, tmp_path):
     checks = run_contracts(spark, str(tmp_path))
     assert lines_read(checks) == 0  # all three layers come from stored staging
     assert checks.where("passed").count() == 11
+
+
+def test_stockouts_compute_the_fact_once(spark, tmp_path):
+    raw_df(spark, [raw_line(), raw_line("2")]).write.parquet(str(tmp_path / "invoice_lines.parquet"))
+    assert lines_read(suspected_stockouts(spark, str(tmp_path))) == 0

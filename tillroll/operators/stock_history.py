@@ -20,6 +20,8 @@ def suspected_stockouts(fact: DataFrame, max_chance: float = 0.0005) -> DataFram
     Only trading days count, which are dates on which any product sold.  They are numbered, so a gap's length
     is a difference of numbers and no row is built for an idle day.  The chance of a gap is that of so many
     days without a sale if the product's sale days were spread evenly from its first to its last.
+
+    `fact` is read for the trading days and for the sales, so pass a stored table.
     """
     sales = _daily_units(fact).where("units > 0")
     calendar = Window.orderBy("sale_date")

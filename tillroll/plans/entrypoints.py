@@ -249,7 +249,7 @@ def replay_reorder_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspected_stockouts(spark: SparkSession, data_dir: str, max_chance: float = 0.0005) -> DataFrame:
     """Stretches in which a product sold nothing although it normally would have."""
-    return stock_history.suspected_stockouts(Layers(spark, data_dir).fact, max_chance)
+    return stock_history.suspected_stockouts(stored(Layers(spark, data_dir).fact, "stockout_fact"), max_chance)
 
 
 def forecast_next_week(spark: SparkSession, data_dir: str) -> DataFrame:
