@@ -7,7 +7,9 @@ import datetime as dt
 from tillroll.operators.quality import raw_duplicate_report
 from tillroll.operators.reports import invoice_totals
 from tillroll.operators.staging import LINES_PER_TASK, deal_out, stage_lines
+from tillroll.plans import incremental
 from tillroll.plans.entrypoints import run_contracts, suspected_stockouts
+from tillroll.plans.store import LayerStore
 from tests.rows import LOADED, raw_df, raw_line
 
 
@@ -53,3 +55,15 @@ def test_contracts_stage_the_lines_once(spark, tmp_path):
 def test_stockouts_compute_the_fact_once(spark, tmp_path):
     raw_df(spark, [raw_line(), raw_line("2")]).write.parquet(str(tmp_path / "invoice_lines.parquet"))
     assert lines_read(suspected_stockouts(spark, str(tmp_path))) == 0
+
+
+def test_merge_sizes_its_tasks_by_new_and_earlier_lines(spark, tmp_path, monkeypatch):
+    sizes = []
+    monkeypatch.setattr(incremental, "deal_out", lambda df, n, *keys: sizes.append(n) or deal_out(df, n, *keys))
+    store = LayerStore(spark, str(tmp_path))
+    incremental.ensure_layers(store)
+    assert incremental.merge_batch(store, raw_df(spark, [raw_line(), raw_line("2")]), token="a")
+    later = raw_df(spark, [raw_line("2"), raw_line("3"), raw_line("4")])
+    assert incremental.merge_batch(store, later, token="b")
+    assert sizes[1] - sizes[0] == 3  # two earlier lines of the same month, and one line more
+    assert store.read("staging.line_keys").count() == 4
