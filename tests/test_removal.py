@@ -90,6 +90,20 @@ def test_erased_numbers_are_nowhere_on_disk(spark):
     assert not erase_customers(store, [14087])
 
 
+def test_a_retraction_stages_only_the_touched_invoices_again(spark, monkeypatch):
+    raw = [raw_line(invoice=str(n), invoice_date=dt.datetime(2025, n, 1)) for n in range(1, 6)]
+    raw += [raw_line(invoice="3", invoice_date=dt.datetime(2025, 3, 1), quantity=9, source_file="bad.csv")]
+    store = LayerStore(spark, new_warehouse(spark, "test-touched"))
+    store.write(raw_df(spark, raw), RAW_TABLE)
+    build_all(store, store.read(RAW_TABLE))
+    before, staged = store.parts(FACT_TABLE), []
+    monkeypatch.setattr("tillroll.plans.removal.stage_lines", lambda lines: staged.append(lines.count()) or stage_lines(lines))
+    assert retract_source_file(store, "bad.csv")
+    assert staged == [1]
+    assert len(set(before) & set(store.parts(FACT_TABLE))) == 4  # only one month's folder is new
+    assert_layers_of(store, raw_df(spark, raw[:-1]))
+
+
 def test_refresh_quarantines_malformed_lines_and_can_run_again(spark):
     store = LayerStore(spark, new_warehouse(spark, "test-refresh"))
     store.write(raw_df(spark, [raw_line(invoice_date=day(n), invoice=str(n), customer_id=(None, " ", "7.0")[n % 3]) for n in range(1, 6)]), RAW_TABLE)

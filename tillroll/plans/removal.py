@@ -1,8 +1,9 @@
 """Taking lines or customer numbers out of the stored tables again.
 
 First and last days, reach, descriptions and rolling means can then return to earlier values, which
-can't be worked out from the stored values alone.  All of them belong to one product, though.  So the
-layers are rebuilt for the products that the change touches, and keep their rows of all others.
+can't be worked out from the stored values alone.  All of them belong to one product, though, and equal
+lines share their invoice.  So only the invoices that the change touches are staged again, the fact is
+rebuilt for the touched days of each product, and the dimension and features for the touched products.
 """
 
 from __future__ import annotations
@@ -11,34 +12,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.schema import FACT_SCHEMA, FEATURES_SCHEMA, enforce
-from tillroll.functions.text import customer_id_text, is_plain_integer
+from tillroll.functions.text import customer_id_text, is_plain_integer, sale_date
 from tillroll.operators.features import product_daily_features
-from tillroll.operators.marts import daily_fact, product_dim
+from tillroll.operators.marts import product_dim
 from tillroll.operators.staging import stage_lines
-from tillroll.plans.build import write_dimension, write_monthly
+from tillroll.plans.build import fact_of_stored, sale_month, write_dimension, write_monthly
+from tillroll.plans.incremental import paths_for
 from tillroll.plans.merge_state import LINE_KEYS_TABLE, write_merge_state
 from tillroll.plans.scratch import stored
 from tillroll.plans.store import LayerStore
 from tillroll.schemas import DIM_TABLE, FACT_TABLE, FEATURES_TABLE, RAW_TABLE, STAGING_TABLE
 
 
-def rebuild_products(store: LayerStore, codes: DataFrame) -> None:
-    """Bring all four layers in line with the raw table for the given distinct `stock_code`s."""
+def rebuild_touched(store: LayerStore, touched: DataFrame) -> None:
+    """Bring all four layers in line with the raw table after some of its lines changed.
 
-    def others(table: str) -> DataFrame:
-        rows = store.read(table)
-        return rows.join(codes, "stock_code", "left_anti").select(*rows.columns)
+    `touched` has the distinct `invoice`, `stock_code` and `sale_date` of those lines.
+    """
+    invoices, codes = touched.select("invoice").distinct(), touched.select("stock_code").distinct()
+    days = touched.select("stock_code", "sale_date").distinct()
+
+    def others(rows: DataFrame, keys: DataFrame) -> DataFrame:
+        return rows.join(keys, keys.columns, "left_anti").select(*rows.columns)
 
     with store.together():
         raw = store.read(RAW_TABLE)
-        staged = stored(stage_lines(raw.join(codes, "stock_code", "left_semi")), "restaged_lines")
-        fact = stored(enforce(daily_fact(staged), FACT_SCHEMA, FACT_TABLE), "rebuilt_fact")
-        dim = product_dim(staged)
-        features = enforce(product_daily_features(fact, dim), FEATURES_SCHEMA, FEATURES_TABLE)
-        store.write(others(STAGING_TABLE).unionByName(staged), STAGING_TABLE)
-        write_monthly(store, others(FACT_TABLE).unionByName(fact), FACT_TABLE)
-        write_monthly(store, others(FEATURES_TABLE).unionByName(features), FEATURES_TABLE)
-        write_dimension(store, others(DIM_TABLE).unionByName(dim))
+        restaged = stage_lines(raw.join(invoices, "invoice", "left_semi"))
+        store.write(others(store.read(STAGING_TABLE), invoices).unionByName(restaged), STAGING_TABLE)
+
+        staging = store.read(STAGING_TABLE)
+        lines = staging.withColumn("sale_date", sale_date("invoice_date")).join(days, days.columns, "left_semi")
+        fact = enforce(fact_of_stored(lines), FACT_SCHEMA, FACT_TABLE)
+        months = {r[0] for r in days.select(sale_month(days)).distinct().collect()}
+        kept, rewritten = paths_for(store, FACT_TABLE, months)
+        if rewritten:
+            fact = others(store.spark.read.parquet(*rewritten), days).unionByName(fact)
+        store.publish({FACT_TABLE: kept + store.write_by_key(fact, FACT_TABLE, sale_month(fact))})
+
+        dim = product_dim(staging.join(codes, "stock_code", "left_semi"))
+        write_dimension(store, others(store.read(DIM_TABLE), codes).unionByName(dim))
+        series = store.read(FACT_TABLE).join(codes, "stock_code", "left_semi")
+        features = enforce(product_daily_features(series, store.read(DIM_TABLE)), FEATURES_SCHEMA, FEATURES_TABLE)
+        write_monthly(store, others(store.read(FEATURES_TABLE), codes).unionByName(features), FEATURES_TABLE)
         if store.exists(LINE_KEYS_TABLE):
             write_merge_state(store, raw)
 
@@ -52,12 +67,13 @@ def _change_raw(store: LayerStore, touched: Column, change) -> bool:
     files = [r[0] for r in rows.select("_metadata.file_path").distinct().collect()]
     if not files:
         return False
-    codes = stored(rows.select("stock_code").distinct(), "touched_products")
+    keys = rows.select("invoice", "stock_code", sale_date("invoice_date").alias("sale_date"))
+    touched = stored(keys.distinct(), "touched_lines")
     old = [p for p in store.parts(RAW_TABLE) if any(p.rstrip("/").rsplit("/", 1)[-1] in f for f in files)]
     with store.together():
         new = store.write_part(change(store.spark.read.parquet(*old)), RAW_TABLE)
         store.publish({RAW_TABLE: [p for p in store.parts(RAW_TABLE) if p not in old] + [new]})
-        rebuild_products(store, codes)
+        rebuild_touched(store, touched)
     return True
 
 
