@@ -104,6 +104,20 @@ def test_a_retraction_stages_only_the_touched_invoices_again(spark, monkeypatch)
     assert_layers_of(store, raw_df(spark, raw[:-1]))
 
 
+def test_an_erasure_stages_only_the_customers_invoices_again(spark, monkeypatch):
+    # Made-up customer numbers; the first two lines become one.
+    numbers = (("1", "7.0"), ("1", "7"), ("2", "8"), ("3", None))
+    lines = [raw_line(invoice=i, customer_id=c) for i, c in numbers]
+    store = LayerStore(spark, new_warehouse(spark, "test-touched-customer"))
+    store.write(raw_df(spark, lines), RAW_TABLE)
+    build_all(store, store.read(RAW_TABLE))
+    staged = []
+    monkeypatch.setattr("tillroll.plans.removal.stage_lines", lambda raw: staged.append(raw.count()) or stage_lines(raw))
+    assert erase_customers(store, [7])
+    assert staged == [2]
+    assert_layers_of(store, raw_df(spark, [raw_line(invoice=i, customer_id=None if i == "1" else c) for i, c in numbers]))
+
+
 def test_refresh_quarantines_malformed_lines_and_can_run_again(spark):
     store = LayerStore(spark, new_warehouse(spark, "test-refresh"))
     store.write(raw_df(spark, [raw_line(invoice_date=day(n), invoice=str(n), customer_id=(None, " ", "7.0")[n % 3]) for n in range(1, 6)]), RAW_TABLE)
