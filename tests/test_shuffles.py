@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from tillroll.operators.quality import raw_duplicate_report
 from tillroll.operators.reports import invoice_totals
 from tillroll.operators.staging import LINES_PER_TASK, deal_out, stage_lines
 from tillroll.plans import incremental
 from tillroll.plans.entrypoints import run_contracts, suspected_stockouts
+from tillroll.plans.merge_state import description_state
 from tillroll.plans.store import LayerStore
 from tests.rows import LOADED, raw_df, raw_line
 
@@ -67,3 +70,9 @@ def test_merge_sizes_its_tasks_by_new_and_earlier_lines(spark, tmp_path, monkeyp
     assert incremental.merge_batch(store, later, token="b")
     assert sizes[1] - sizes[0] == 3  # two earlier lines of the same month, and one line more
     assert store.read("staging.line_keys").count() == 4
+
+
+def test_latest_descriptions_are_found_without_sorting_the_lines(spark):
+    state = description_state(raw_df(spark, [raw_line()]).withColumn("is_stock_item", F.lit(True)))
+    plan = state._jdf.queryExecution().sparkPlan().toString().splitlines()
+    assert "HashAggregate(keys=[stock_code" in [node for node in plan if "Aggregate(" in node][-1]

@@ -23,8 +23,10 @@ MERGED_LOADS_TABLE = "meta.merged_loads"
 
 def description_state(staging: DataFrame) -> DataFrame:
     """Per product, the invoice time and text of its latest description (ties to the greatest text)."""
+    # The greatest struct is found by sorting, so lines are first reduced to the few texts of each product.
+    texts = stock_items(staging).groupBy("stock_code", "description").agg(F.max("invoice_date").alias("invoice_date"))
     latest = F.when(F.col("description").isNotNull(), F.struct("invoice_date", "description"))
-    return stock_items(staging).groupBy("stock_code").agg(F.max(latest).alias("latest"))
+    return texts.groupBy("stock_code").agg(F.max(latest).alias("latest"))
 
 
 def reach_state(staging: DataFrame) -> DataFrame:
